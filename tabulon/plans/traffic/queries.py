@@ -34,7 +34,7 @@ def _clean(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     return raw, clean_traffic(raw)
 
 
-def traffic_clean(spark: SparkSession, base_dir: str) -> DataFrame:
+def traffic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
     """The clean observation table with its density code."""
     _, clean = _clean(spark, base_dir)
     return clean.select(*RAW_COLUMNS, "density_code")
