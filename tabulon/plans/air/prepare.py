@@ -67,9 +67,9 @@ def sequence_windows(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     """Sliding windows of ``lookback`` inputs and the next ``horizon`` targets, stride 1.
 
     Rows are numbered per group with the range-partitioned positional index.
-    Positions are cut into blocks of ``block``; every row also joins the
-    previous block when it is among the first ``lookback + horizon - 1`` of
-    its own, so each block holds every window that starts in it. A group of
+    Positions are cut into blocks of ``block``; every row is also copied into
+    the earlier blocks whose windows reach it, so each block holds every
+    window that starts in it. A group of
     any size is thus processed as bounded blocks, never as one task.
     Output: the group columns, window_start, start_ts, target_ts, inputs, targets.
     """
@@ -78,8 +78,10 @@ def sequence_windows(df: DataFrame, partition_by: Sequence[str], order_by: Seque
     idx = positional_index(df.select(*parts, *order_by, value_col, time_col), list(order_by),
                            parts, "__pos")
     pos = F.col("__pos")
-    blk = F.floor(pos / F.lit(block)).cast("long")
-    homes = F.when((pos % block < span - 1) & (blk > 0), F.array(blk, blk - 1)).otherwise(F.array(blk))
+    # A row belongs to every block whose windows reach it: blocks b with
+    # b * block <= pos <= b * block + block + span - 2.
+    first_home = F.greatest(F.lit(0), F.ceil((pos - F.lit(block + span - 2)) / F.lit(block)))
+    homes = F.sequence(first_home.cast("long"), F.floor(pos / F.lit(block)).cast("long"))
     spread = idx.select(*parts, pos, F.col(value_col).alias("__v"), F.col(time_col).alias("__t"),
                         F.explode(homes).alias("__blk"))
     blocks = spread.groupBy(*parts, "__blk").agg(
