@@ -85,3 +85,15 @@ def air_quality_job(spark: SparkSession, base_dir: str, out_dir: str | None = No
     rmse = pooled_rmse(scored, "actual", "predicted").select("rmse")
     return counts.select(F.col("windows_train").cast("long"), F.col("windows_test").cast("long")) \
         .crossJoin(rmse)
+
+
+def forecast_model_vs_persistence(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pooled test RMSE of the trained forecaster next to the persistence forecast."""
+    from tabulon.models.forecast import persistence_forecast
+    clean = clean_readings(read_table(spark, base_dir, TABLE))
+    split = ordered_split(forecast_windows_of(clean)).checkpoint(eager=True)
+    tests = forecast_model(split).predict(split.where(F.col("split") == "test")) \
+        .withColumn("naive", persistence_forecast())
+    model = pooled_rmse(tests, "targets", "predicted").withColumnRenamed("rmse", "model_rmse")
+    naive = pooled_rmse(tests, "targets", "naive").select(F.col("rmse").alias("persistence_rmse"))
+    return model.crossJoin(naive)
