@@ -64,8 +64,11 @@ def clean_traffic(raw: DataFrame) -> DataFrame:
     partial aggregation on obs_id, which no hot key can skew (ids repeat only as
     copies).
     """
-    return (valid_rows(raw).dropDuplicates(["obs_id"])
-            .withColumn("density_code", density_code()))
+    # The code is derived before the de-duplication so that queries needing only
+    # fixed-width columns (ids, times, speeds, codes) de-duplicate with a hash
+    # aggregate; carrying strings through first() forces a sort aggregate.
+    return (valid_rows(raw).withColumn("density_code", density_code())
+            .dropDuplicates(["obs_id"]))
 
 
 def max_speed(raw: DataFrame) -> Column:
