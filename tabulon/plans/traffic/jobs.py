@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tabulon.operators.metrics import classification_report, confusion_matrix
 from tabulon.plans.traffic import modeling
 from tabulon.plans.traffic.clusters import cluster_profile, severity_stats
-from tabulon.plans.traffic.prepare import DENSITY_LEVELS, RAW_COLUMNS, clean_traffic
+from tabulon.plans.traffic.prepare import DENSITY_LEVELS, RAW_COLUMNS, clean_traffic, with_severity
 from tabulon.plans.traffic.queries import (
-    TABLE, feature_table, hot_congestion_cells, hourly_congestion_profile, severity_grid_pivot,
-    traffic_null_counts,
+    TABLE, feature_table, hot_congestion_cells, hourly_congestion_profile, scenario_table,
+    severity_grid_pivot, traffic_null_counts,
 )
 from tabulon.session import run_dir
 from tabulon.sources.tables import read_table
@@ -60,7 +60,6 @@ def traffic_congestion_job(spark: SparkSession, base_dir: str, out_dir: str | No
     clustered = feats.join(labels, "obs_id")
     cluster_profile(clustered).write.mode("overwrite").parquet(f"{out}/cluster_profile")
 
-    from tabulon.plans.traffic.prepare import with_severity
     scored = with_severity(clean, raw).select("obs_id", "severity")
     scored.write.mode("overwrite").parquet(f"{out}/severity")
     severity = spark.read.parquet(f"{out}/severity")
@@ -81,9 +80,8 @@ def traffic_congestion_job(spark: SparkSession, base_dir: str, out_dir: str | No
 
     severity_grid_pivot(spark, base_dir).write.mode("overwrite").parquet(f"{out}/severity_grid")
     hot_congestion_cells(spark, base_dir).write.mode("overwrite").parquet(f"{out}/hot_cells")
-    from tabulon.plans.traffic.queries import scenario_table
-    _, clean_again = raw, clean
-    scenarios = scenario_table(clean_again).withColumn("traffic_density", F.lit("Low"))
+    # The label column is required by the fitted pipeline's indexer; its value is unused.
+    scenarios = scenario_table(clean).withColumn("traffic_density", F.lit("Low"))
     model.transform(scenarios).select(
         "scenario", "x_coord", "y_coord", "hour", "weekday", "rush_hour", "large_share",
         "vehicle_type", "predicted").write.mode("overwrite").parquet(f"{out}/scenarios")

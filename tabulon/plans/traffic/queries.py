@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.fractions import ceil_share
 from tabulon.operators.ordering import positional_index, top_rows
-from tabulon.operators.profile import describe, null_counts
+from tabulon.operators.profile import describe
 from tabulon.operators.quantiles import approx_quantiles, exact_quantiles_wide
 from tabulon.operators.stats import welch_t_test
 from tabulon.plans.traffic.prepare import (

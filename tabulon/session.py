@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -35,11 +36,18 @@ def shared_dir(spark: SparkSession) -> str:
     survive the loss of any executor. The setting is read from the session; it
     is never invented here.
     """
-    path = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
-            spark.sparkContext.setCheckpointDir(path)
+            sc.setCheckpointDir(path)
+    if not path and sc.master.startswith("local"):
+        # A single-machine session with nothing configured: its own folder is shared
+        # by every task. A cluster must name a shared folder instead.
+        path = tempfile.mkdtemp(prefix="tabulon-shared-")
+        sc.setCheckpointDir(path)
+        path = sc.getCheckpointDir() or path
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")

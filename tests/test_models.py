@@ -6,7 +6,6 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tabulon.plans.air import jobs as air_jobs
 from tabulon.plans.passengers import modeling as pm
