@@ -1,4 +1,4 @@
-"""Brute-force reference implementations used only by the tests."""
+"""Brute-force implementations that the tests check results against."""
 
 from __future__ import annotations
 
