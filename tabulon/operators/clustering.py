@@ -54,6 +54,10 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
     within Euclidean distance ``eps``. A non-core row within eps of a core row
     takes the lowest cluster number among such rows. Repeated points count
     separately. Returns ``id_col``, ``cluster_col`` and ``core_col``.
+
+    Rows with identical coordinates get identical answers, so the work runs on
+    distinct points weighted by their multiplicity: a hot spot of repeated
+    readings costs one point, not a quadratic number of pairs.
     """
     feats = list(feature_cols)
     d = len(feats)
@@ -61,45 +65,48 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
     side = eps / math.sqrt(d) * (1.0 - 1e-9)
     eps2 = eps * eps
     cells = [f"__c{i}" for i in range(d)]
-    pts = df.select(F.col(id_col).alias("__id"), *[F.col(f).alias(f"__f{i}") for i, f in enumerate(feats)])
-    pts = pts.where(F.col("__id").isNotNull())
+    fcols = [f"__f{i}" for i in range(d)]
+    rows = df.select(F.col(id_col).alias("__id"), *[F.col(f).alias(fcols[i]) for i, f in enumerate(feats)])
+    rows = rows.where(F.col("__id").isNotNull())
     for i in range(d):
-        pts = pts.withColumn(cells[i], F.floor(F.col(f"__f{i}") / F.lit(side)).cast("long"))
-    pts = pts.checkpoint(eager=True)
+        rows = rows.withColumn(cells[i], F.floor(F.col(fcols[i]) / F.lit(side)).cast("long"))
+    # Distinct points, each with its multiplicity and smallest id.
+    pts = rows.groupBy(*cells, *fcols).agg(F.count(F.lit(1)).alias("__w"), F.min("__id").alias("__pt")) \
+        .checkpoint(eager=True)
 
     offsets = _neighbour_offsets(d, side, eps)
     off_arr = F.array(*[F.struct(*[F.lit(o[i]).alias(f"__o{i}") for i in range(d)]) for o in offsets])
 
-    cell_sizes = pts.groupBy(*cells).agg(F.count(F.lit(1)).alias("__size"))
+    cell_sizes = pts.groupBy(*cells).agg(F.sum("__w").alias("__size"))
     sized = pts.join(cell_sizes, cells)
     sparse = sized.where(F.col("__size") < min_points).drop("__size")
 
-    # Pairs (sparse point p, any point q within eps), q found in the nearby cells.
+    # Pairs (point p of a sparse cell, point q within eps), q looked up in the nearby cells.
     probe = sparse.select(
-        F.col("__id").alias("__pid"), *[F.col(f"__f{i}").alias(f"__pf{i}") for i in range(d)],
+        F.col("__pt").alias("__pid"), *[F.col(f).alias(f"__p{f}") for f in fcols],
         *[F.col(c).alias(f"__pc{i}") for i, c in enumerate(cells)], F.explode(off_arr).alias("__o"))
     probe = probe.select("*", *[(F.col(f"__pc{i}") + F.col("__o")[f"__o{i}"]).alias(cells[i])
                                 for i in range(d)]).drop("__o")
     pairs = probe.join(pts, cells).where(
-        _sq_dist([F.col(f"__pf{i}") for i in range(d)], [F.col(f"__f{i}") for i in range(d)])
-        <= F.lit(eps2)).select("__pid", F.col("__id").alias("__qid")).checkpoint(eager=True)
+        _sq_dist([F.col(f"__p{f}") for f in fcols], [F.col(f) for f in fcols]) <= F.lit(eps2)
+    ).select("__pid", F.col("__pt").alias("__qid"), "__w").checkpoint(eager=True)
 
-    sparse_core = pairs.groupBy("__pid").agg(F.count(F.lit(1)).alias("__k")) \
-        .where(F.col("__k") >= min_points).select(F.col("__pid").alias("__id"))
-    flagged = sized.join(sparse_core.withColumn("__sc", F.lit(True)), "__id", "left") \
+    sparse_core = pairs.groupBy("__pid").agg(F.sum("__w").alias("__k")) \
+        .where(F.col("__k") >= min_points).select(F.col("__pid").alias("__pt"), F.lit(True).alias("__sc"))
+    flagged = sized.join(sparse_core, "__pt", "left") \
         .withColumn("__core", (F.col("__size") >= min_points) | F.coalesce("__sc", F.lit(False))) \
         .drop("__sc", "__size").checkpoint(eager=True)
     core = flagged.where("__core")
 
     # Graph nodes: cells holding core points, named by their smallest core id.
-    node_of_cell = core.groupBy(*cells).agg(F.min("__id").alias("__node"))
+    node_of_cell = core.groupBy(*cells).agg(F.min("__pt").alias("__node"))
     core_nodes = core.join(node_of_cell, cells)
 
     # Edges between nearby cells: some pair of their core points within eps.
     half = [o for o in offsets if o > tuple([0] * d)]
     half_arr = F.array(*[F.struct(*[F.lit(o[i]).alias(f"__o{i}") for i in range(d)]) for o in half])
     a_side = core_nodes.select(
-        F.col("__node").alias("__na"), *[F.col(f"__f{i}").alias(f"__af{i}") for i in range(d)],
+        F.col("__node").alias("__na"), *[F.col(f).alias(f"__a{f}") for f in fcols],
         *[F.col(c).alias(f"__ac{i}") for i, c in enumerate(cells)], F.explode(half_arr).alias("__o"))
     a_side = a_side.select("*", *[(F.col(f"__ac{i}") + F.col("__o")[f"__o{i}"]).alias(cells[i])
                                   for i in range(d)])
@@ -108,14 +115,13 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
     for i in range(d):
         lo = F.col(cells[i]) * F.lit(side)
         hi = lo + F.lit(side)
-        g = F.greatest(lo - F.col(f"__af{i}"), F.col(f"__af{i}") - hi, F.lit(0.0))
+        g = F.greatest(lo - F.col(f"__a{fcols[i]}"), F.col(f"__a{fcols[i]}") - hi, F.lit(0.0))
         box_gap = g * g if box_gap is None else box_gap + g * g
     a_side = a_side.where(box_gap <= F.lit(eps2)).drop("__o")
-    b_side = core_nodes.select(F.col("__node").alias("__nb"),
-                               *[F.col(f"__f{i}").alias(f"__bf{i}") for i in range(d)], *cells)
+    b_side = core_nodes.select(F.col("__node").alias("__nb"), *fcols, *cells)
     edges = a_side.join(b_side, cells).where(
-        _sq_dist([F.col(f"__af{i}") for i in range(d)], [F.col(f"__bf{i}") for i in range(d)])
-        <= F.lit(eps2)).select(F.col("__na").alias("src"), F.col("__nb").alias("dst")).distinct()
+        _sq_dist([F.col(f"__a{f}") for f in fcols], [F.col(f) for f in fcols]) <= F.lit(eps2)
+    ).select(F.col("__na").alias("src"), F.col("__nb").alias("dst")).distinct()
 
     comps = connected_components(node_of_cell.select(F.col("__node").alias("node")), edges)
     # Clusters numbered 0, 1, ... in order of their smallest core id (the component label).
@@ -123,15 +129,18 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
                                 "__cluster")
     node_cluster = comps.join(numbered, "component").select(
         F.col("node").alias("__node"), F.col("__cluster").cast("int").alias("__cluster"))
-    core_cluster = core_nodes.join(node_cluster, "__node").select("__id", "__cluster")
+    core_cluster = core_nodes.join(node_cluster, "__node").select("__pt", "__cluster")
 
     # Border points: not core, within eps of a core point; lowest cluster number wins.
-    border = pairs.join(core_cluster.withColumnRenamed("__id", "__qid"), "__qid") \
+    border = pairs.join(core_cluster.withColumnRenamed("__pt", "__qid"), "__qid") \
         .groupBy("__pid").agg(F.min("__cluster").alias("__bcluster")) \
-        .withColumnRenamed("__pid", "__id")
-    labelled = flagged.select("__id", "__core") \
-        .join(core_cluster, "__id", "left").join(border, "__id", "left")
+        .withColumnRenamed("__pid", "__pt")
+    labelled = flagged.select("__pt", *cells, *fcols, "__core") \
+        .join(core_cluster, "__pt", "left").join(border, "__pt", "left")
     cluster = F.when(F.col("__core"), F.col("__cluster")) \
         .otherwise(F.coalesce(F.col("__bcluster"), F.lit(-1)))
-    return labelled.select(F.col("__id").alias(id_col), cluster.cast("int").alias(cluster_col),
-                           F.col("__core").alias(core_col))
+    per_point = labelled.select(*cells, *fcols, cluster.cast("int").alias("__label"), "__core")
+    # Every row takes the answer of its distinct point.
+    out = rows.join(per_point, [*cells, *fcols])
+    return out.select(F.col("__id").alias(id_col), F.col("__label").alias(cluster_col),
+                      F.col("__core").alias(core_col))
