@@ -39,6 +39,7 @@ def ingest_readings(spark: SparkSession, base_dir: str, out_dir: str) -> DataFra
 
 def air_readings_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None
                             ) -> DataFrame:
+    """Publish clean readings (parsed time, one per id, NaN as missing) with quarantine and report."""
     return ingest_readings(spark, base_dir, out_dir or run_dir(spark, "air_readings_ingest"))
 
 

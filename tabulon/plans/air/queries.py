@@ -36,6 +36,7 @@ def air_readings_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def air_station_inventory(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: clean readings, readings with PM2.5, first and last reading time."""
     clean = _clean(spark, base_dir)
     return clean.groupBy(*STATION).agg(
         F.count(F.lit(1)).alias("readings"), F.count("pm25").alias("pm25_readings"),
@@ -49,10 +50,12 @@ def standardized_readings(clean: DataFrame) -> DataFrame:
 
 
 def standardize_air_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Population z-scores of position and PM2.5: the input of hotspot clustering."""
     return standardized_readings(_clean(spark, base_dir)).select("reading_id", "z_x", "z_y", "z_pm25")
 
 
 def weather_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Adverse-weather index of every clean reading (NULL when an input or a range is missing)."""
     clean = _clean(spark, base_dir)
     return clean.select("reading_id", weather_index_expr(clean).alias("weather_index"))
 
@@ -77,10 +80,12 @@ def trend_table(clean: DataFrame, last: int = 24) -> DataFrame:
 
 
 def station_pollution_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: readings with PM2.5 and the slope of its last 24 values."""
     return trend_table(_clean(spark, base_dir))
 
 
 def station_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per station: readings, mean PM2.5, exceedance share, risk, trend and mean weather index."""
     clean = _clean(spark, base_dir)
     scored = clean.withColumn("weather_index", weather_index_expr(clean))
     per_station = scored.groupBy(*STATION).agg(
@@ -95,10 +100,12 @@ def station_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def forecast_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-station windows of 24 past and 6 next PM2.5 values, stride 1."""
     return forecast_windows_of(_clean(spark, base_dir))
 
 
 def forecast_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each forecast window's order number and its train, validation or test part."""
     split = ordered_split(forecast_windows_of(_clean(spark, base_dir)))
     return split.select(*STATION, "window_start", "order_no", "split")
 
@@ -109,6 +116,7 @@ def hotspot_labels(clean: DataFrame) -> DataFrame:
 
 
 def pollution_hotspots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """DBSCAN cluster (or -1) and core flag of every standardised reading."""
     return hotspot_labels(_clean(spark, base_dir)).select("reading_id", "cluster", "is_core")
 
 
@@ -123,6 +131,7 @@ def cluster_risk(clean: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def cluster_pollution_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Readings, mean PM2.5, exceedance share and risk of each hotspot cluster."""
     clean = _clean(spark, base_dir)
     return cluster_risk(clean, hotspot_labels(clean)).select(
         "cluster", "readings", "mean_pm25", "exceed_share", "risk")

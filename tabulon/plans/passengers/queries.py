@@ -34,11 +34,13 @@ def title_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def deck_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers per deck letter (U for no cabin) over both lists."""
     people = with_features(all_passengers(spark, base_dir))
     return people.groupBy("deck").agg(F.count(F.lit(1)).alias("passengers"))
 
 
 def survival_rate_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Passengers, survivors and survival rate per (class, sex, collapsed title)."""
     train, _ = read_passengers(spark, base_dir)
     grouped = train.withColumn("title", title_col()).groupBy("pclass", "sex", "title").agg(
         F.count(F.lit(1)).alias("passengers"),
@@ -47,14 +49,17 @@ def survival_rate_by_group(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passenger_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Position, name, Spark type, non-null count and row count of each combined column."""
     return column_profile(all_passengers(spark, base_dir), list(COLUMNS))
 
 
 def passenger_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Missing values per combined column, with a total row."""
     return null_counts(all_passengers(spark, base_dir), list(COLUMNS), "*total*")
 
 
 def passenger_describe(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, exact quartiles and max of the numeric passenger columns."""
     people = all_passengers(spark, base_dir)
     return describe(people, ["survived", "pclass", "age", "sib_sp", "parch", "fare"])
 
@@ -70,6 +75,7 @@ def embarked_mode(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def embarked_mode_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ports with gaps filled by the most common port (ties to the smallest), flagged."""
     people = all_passengers(spark, base_dir)
     fill = mode_value(people, "embarked")
     return people.select("passenger_id",
@@ -78,6 +84,7 @@ def embarked_mode_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fare_median_by_class(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, known fares and exact median fare per ticket class."""
     people = all_passengers(spark, base_dir).withColumn("fare", nan_to_null(F.col("fare")))
     counts = people.groupBy("pclass").agg(F.count(F.lit(1)).alias("passengers"),
                                           F.count("fare").alias("fares_known"))
@@ -96,12 +103,14 @@ def fare_median_by_class_approx(spark: SparkSession, base_dir: str,
 
 
 def fare_class_median_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fares with gaps filled by their class's exact median over both lists, flagged."""
     people = all_passengers(spark, base_dir)
     return fill_from_group_median(people, people, "fare", "pclass", "fare_imputed").select(
         "passenger_id", "fare", "fare_imputed")
 
 
 def age_regression_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ages with gaps filled by a least-squares fit on class, relatives, sex and title, flagged."""
     people = all_passengers(spark, base_dir).withColumn("title", title_col())
     return fill_age(people, "age_imputed").select("passenger_id", "age", "age_imputed")
 
@@ -124,6 +133,7 @@ def dummy_encode_passengers(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def passenger_model_ready(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every passenger with derived features and all gaps filled: the model's input table."""
     return model_ready(spark, base_dir).drop("labelled")
 
 
@@ -158,6 +168,7 @@ def stratified_fold_labels(df: DataFrame, id_col: str, label_col: str, folds: in
 
 def stratified_folds(spark: SparkSession, base_dir: str, folds: int = 5, seed: int = 42
                      ) -> DataFrame:
+    """Five shuffled folds of the labelled passengers that keep the survival balance."""
     train, _ = read_passengers(spark, base_dir)
     return stratified_fold_labels(train.select("passenger_id", "survived"), "passenger_id",
                                   "survived", folds, seed).select("passenger_id", "fold")

@@ -38,6 +38,7 @@ def ingest_traffic(spark: SparkSession, base_dir: str, out_dir: str) -> DataFram
 
 
 def traffic_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the clean traffic table (one row per obs_id, strict categories, no gaps) with its reports."""
     return ingest_traffic(spark, base_dir, out_dir or run_dir(spark, "traffic_ingest"))
 
 

@@ -82,17 +82,21 @@ def feature_table(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def traffic_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per clean observation: hour, weekday, rush flag, 0.1 grid cell, density code and the
+    share of cars and buses in its (cell, hour); the input of clustering and the density model."""
     raw, clean = _clean(spark, base_dir)
     return feature_table(raw, clean).select(
         "obs_id", "hour", "weekday", "rush_hour", "x_cell", "y_cell", "density_code", "large_share")
 
 
 def congestion_severity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Congestion severity (0-100, ties-to-even hundredths) of every clean observation."""
     raw, clean = _clean(spark, base_dir)
     return with_severity(clean, raw).select("obs_id", "severity")
 
 
 def large_vehicle_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of cars and buses per (grid cell, hour of day), all days pooled."""
     _, clean = _clean(spark, base_dir)
     cells = with_cells(clean.withColumn("hour", F.hour("ts")))
     return cells.groupBy("__x_cell", "__y_cell", "hour").agg(
@@ -121,6 +125,7 @@ def hourly_congestion_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def weekday_hour_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observations, mean severity and mean speed per (weekday, hour)."""
     raw, clean = _clean(spark, base_dir)
     scored = with_time_features(with_severity(clean, raw))
     return scored.groupBy("weekday", "hour").agg(
@@ -130,6 +135,7 @@ def weekday_hour_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cell_hour_congestion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per (grid cell, hour): volume, mean severity, High share, large-vehicle share, mean speed."""
     raw, clean = _clean(spark, base_dir)
     scored = with_cells(with_severity(clean, raw).withColumn("hour", F.hour("ts")))
     return scored.groupBy("__x_cell", "__y_cell", "hour").agg(
@@ -157,6 +163,7 @@ def severity_grid_pivot(spark: SparkSession, base_dir: str, bins: int = 20) -> D
 
 
 def vehicle_type_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Count and share of each vehicle type among clean observations."""
     _, clean = _clean(spark, base_dir)
     counts = clean.groupBy("vehicle_type").agg(F.count(F.lit(1)).alias("observations"))
     # At most three rows reach this window: one per accepted vehicle type.
@@ -165,6 +172,7 @@ def vehicle_type_shares(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def traffic_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Headline figures: clean observations, mean speed and mean severity."""
     raw, clean = _clean(spark, base_dir)
     return with_severity(clean, raw).agg(
         F.count(F.lit(1)).alias("observations"), F.avg("speed").alias("mean_speed"),
@@ -196,6 +204,7 @@ def _coordinate_stats(clean: DataFrame) -> DataFrame:
 
 
 def traffic_coordinate_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean and exact interpolated 10th, 50th and 90th percentiles of both coordinates."""
     _, clean = _clean(spark, base_dir)
     stats = _coordinate_stats(clean)
     return stats.select(F.inline(F.array(*[

@@ -88,6 +88,7 @@ def start_traffic_hourly(spark: SparkSession, source: str, out_dir: str, checkpo
 
 
 def traffic_hourly_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the hourly per-cell stream over the traffic table and return its final values."""
     out = run_dir(spark, "traffic_hourly_stream")
     q = start_traffic_hourly(spark, table_source_pattern(base_dir, "traffic_observations"),
                              f"{out}/tables", f"{out}/checkpoint")
@@ -120,6 +121,7 @@ def start_air_daily(spark: SparkSession, source: str, out_dir: str, checkpoint:
 
 
 def air_daily_exceedance_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the daily per-station stream over the readings and return its final values."""
     out = run_dir(spark, "air_daily_exceedance_stream")
     q_bad, q_agg = start_air_daily(spark, table_source_pattern(base_dir, "air_readings"),
                                    f"{out}/tables", f"{out}/checkpoint")
