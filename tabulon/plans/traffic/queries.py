@@ -42,7 +42,9 @@ def traffic_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def traffic_null_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Missing values per column as read and after strict recoding, with incomplete rows."""
-    raw = _raw(spark, base_dir).dropDuplicates(["obs_id"])
+    # Every column is needed and repeated ids are exact copies, so DISTINCT (a hash
+    # aggregate on all columns) removes them; first() over strings would sort.
+    raw = _raw(spark, base_dir).select(*RAW_COLUMNS).distinct()
     recoded = {"vehicle_type": recoded_vehicle(), "traffic_density": recoded_density()}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(RAW_COLUMNS):
