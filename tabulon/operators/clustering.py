@@ -123,7 +123,8 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
         _sq_dist([F.col(f"__a{f}") for f in fcols], [F.col(f) for f in fcols]) <= F.lit(eps2)
     ).select(F.col("__na").alias("src"), F.col("__nb").alias("dst")).distinct()
 
-    comps = connected_components(node_of_cell.select(F.col("__node").alias("node")), edges)
+    comps = connected_components(edges.select("src", "dst").union(
+        node_of_cell.select("__node", "__node")))
     # Clusters numbered 0, 1, ... in order of their smallest core id (the component label).
     numbered = positional_index(comps.select("component").distinct(), ["component"], [],
                                 "__cluster")

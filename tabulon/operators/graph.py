@@ -5,37 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabulon.session import shared_dir
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "node",
-                         src_col: str = "src", dst_col: str = "dst", label_col: str = "component",
-                         max_rounds: int = 64) -> DataFrame:
-    """Label every node with the smallest node id of its component.
 
-    Each round hooks every node to the smallest label among itself and its
-    neighbours, then shortcuts labels through their own labels (pointer
-    jumping), which roughly halves the distance to the root per round. Labels
-    are checkpointed each round to cut lineage; the loop raises if it has not
-    converged after ``max_rounds``. Only the count of changed labels reaches
-    the driver.
+def connected_components(edges: DataFrame, src_col: str = "src", dst_col: str = "dst") -> DataFrame:
+    """``node, component`` for every node of ``edges``: the smallest node it is connected to.
+
+    Each round contracts the graph: a node joins the neighbour that comes first
+    in a hashed order (itself included) and its edges move there. The hashed
+    order makes the number of nodes left fall by a constant factor per round,
+    whatever the shape of the graph, so chains take few rounds too. The loop ends
+    when no edge is left. Edges and labels are checkpointed every round; only a
+    row count reaches the driver. Edges with a null end are ignored.
     """
-    both = edges.select(F.col(src_col).alias("__a"), F.col(dst_col).alias("__b")) \
-        .unionByName(edges.select(F.col(dst_col).alias("__a"), F.col(src_col).alias("__b"))) \
-        .where(F.col("__a") != F.col("__b")).distinct().checkpoint(eager=True)
-    labels = nodes.select(F.col(node_col).alias("__n")).distinct() \
-        .withColumn("__l", F.col("__n")).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        nb = both.join(labels.withColumnRenamed("__n", "__b"), "__b") \
-            .groupBy("__a").agg(F.min("__l").alias("__m"))
-        hooked = labels.join(nb.withColumnRenamed("__a", "__n"), "__n", "left") \
-            .select("__n", F.least("__l", F.coalesce("__m", "__l")).alias("__l"))
-        # A hooked root must also pass its new label to the nodes pointing at it.
-        parent = hooked.select(F.col("__n").alias("__p"), F.col("__l").alias("__pl"))
-        jumped = hooked.join(parent, hooked["__l"] == parent["__p"], "left") \
-            .select("__n", F.least("__l", F.coalesce("__pl", "__l")).alias("__l"))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.join(labels.withColumnRenamed("__l", "__old"), "__n") \
-            .where(F.col("__l") != F.col("__old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select(F.col("__n").alias(node_col), F.col("__l").alias(label_col))
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    shared_dir(edges.sparkSession)
+    edges = edges.select(F.col(src_col).alias("a"), F.col(dst_col).alias("b")) \
+        .where("a IS NOT NULL AND b IS NOT NULL").checkpoint()
+    labels = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct() \
+        .withColumn("root", F.col("node"))
+    edges = edges.where("a != b")
+    step = 0
+    while True:
+        both = edges.union(edges.select("b", "a"))
+        # A new order each round: a fixed one could stall on an unlucky graph.
+        order = F.xxhash64(F.lit(step), F.col("b"))
+        own = F.xxhash64(F.lit(step), F.col("a"))
+        hook = both.groupBy("a").agg(F.min(F.struct(order, "b")).alias("near")) \
+            .select("a", F.when(F.struct(own, "a") < F.col("near"), F.col("a"))
+                    .otherwise(F.col("near.b")).alias("to")).checkpoint()
+        if hook.isEmpty():
+            break
+        labels = labels.join(hook.withColumnRenamed("a", "root"), "root", "left") \
+            .select("node", F.coalesce("to", "root").alias("root")).checkpoint()
+        edges = edges.join(hook, "a").select(F.col("to").alias("c"), "b") \
+            .join(hook.withColumnRenamed("a", "b").withColumnRenamed("to", "d"), "b") \
+            .where("c != d") \
+            .select(F.least("c", "d").alias("a"), F.greatest("c", "d").alias("b")) \
+            .distinct().checkpoint()
+        step += 1
+    smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
+    return labels.join(smallest, "root").select("node", "component")

@@ -52,7 +52,7 @@ def test_connected_components_chain_and_islands(spark):
     nodes = list(range(41)) + [100, 101, 102, 200]
     e = spark.createDataFrame(edges, "src long, dst long")
     n = spark.createDataFrame([(x,) for x in nodes], "node long")
-    got = {r["node"]: r["component"] for r in connected_components(n, e).collect()}
+    got = {r["node"]: r["component"] for r in connected_components(e.union(n.selectExpr("node", "node"))).collect()}
     assert all(got[i] == 0 for i in range(41))
     assert got[100] == got[101] == got[102] == 100
     assert got[200] == 200
