@@ -62,21 +62,27 @@ def document_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     return map_texts(docs, ["doc_id"], computed, "fingerprint long")
 
 
-def linked_fingerprints(prints: DataFrame, max_bits: int = 2) -> DataFrame:
+def linked_fingerprints(prints: DataFrame, max_bits: int = 2, position_bytes: int = 1) -> DataFrame:
     """Links ``src, dst`` that connect all fingerprints at most ``max_bits`` apart.
 
-    ``prints`` has distinct longs in ``fingerprint``. A posting's members differ
-    only in the bytes outside its key. Small postings are verified pair by pair.
-    In a large one, every member names itself and its neighbours one bit away in
-    those bytes; members that name the same value are at most two bits apart,
-    and any two that are two apart do so. That takes rows in proportion to the
-    posting, never its square. With ``max_bits`` other than 2 all postings are
-    verified in pairs.
+    ``prints`` has distinct longs in ``fingerprint``. The index cuts them into
+    positions of ``position_bytes`` bytes (1 or 2) and lists each under every
+    choice of all but ``max_bits`` positions; wider positions take fewer rows
+    but let more chance matches meet.
+
+    A posting's members differ only in the positions outside its key. Small
+    postings are verified pair by pair. In a large one, every member names itself
+    and its neighbours one bit away in those positions; members that name the
+    same value are at most two bits apart, and any two that are two apart do so.
+    That takes rows in proportion to the posting, never its square. With
+    ``max_bits`` other than 2 all postings are verified in pairs.
     """
+    width = 8 * position_bytes
     masks = []
-    for free in combinations(range(8), max_bits):
-        free_mask = sum(0xFF << 8 * b for b in free)
-        masks.append((~free_mask & (1 << 64) - 1, [1 << 8 * b + k for b in free for k in range(8)]))
+    for free in combinations(range(64 // width), max_bits):
+        free_mask = sum((1 << width) - 1 << width * p for p in free)
+        masks.append((~free_mask & (1 << 64) - 1,
+                      [1 << width * p + k for p in free for k in range(width)]))
     signed = [m - (1 << 64) if m >> 63 else m for m, _ in masks]
     posted = prints.select("fingerprint", F.posexplode(F.array(
         *[F.col("fingerprint").bitwiseAND(F.lit(m)) for m in signed])).alias("slot", "key"))

@@ -10,7 +10,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import near_duplicates, quality, sentencepiece_codec, warc
+from tabulon.llm import (decontamination, fuzzy_lines, language, near_duplicates, quality,
+                         repeated_text, sentencepiece_codec, toxicity, warc)
+from tabulon.llm.sampling import id_remainder
 from tabulon.session import run_dir
 
 
@@ -54,3 +56,42 @@ def token_digests(decoded: DataFrame) -> DataFrame:
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's toxicity score, from a model that has not seen the held-out fifth."""
+    docs = documents(spark, base_dir)
+    held_out = id_remainder(5) == 0
+    labels = spark.read.parquet(f"{base_dir}/labels.parquet").where(~held_out)
+    model = toxicity.train_toxicity(docs, labels)
+    return toxicity.score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"),
+                                                       "score", "predicted")
+
+
+def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's predicted language, from a model that has not seen the held-out third."""
+    docs = documents(spark, base_dir)
+    held_out = id_remainder(3) == 1
+    model = language.train_languages(docs.where(~held_out))
+    return language.predict_languages(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def repeated_document_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line that repeats another, also slightly changed, with the occurrence that stays."""
+    return fuzzy_lines.repeated_lines(documents(spark, base_dir)).drop("text_key")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Benchmark items found in documents, with their place and similarity."""
+    return decontamination.benchmark_matches(
+        documents(spark, base_dir), spark.read.parquet(f"{base_dir}/benchmark.parquet"))
+
+
+def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each document is repeated elsewhere, and a digest of what is left without it."""
+    cut = repeated_text.remove_repeated_text(documents(spark, base_dir))
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
+                      F.size("spans").cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
