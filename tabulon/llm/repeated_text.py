@@ -71,7 +71,8 @@ def anchor_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
         last = np.append(first[1:], n) - 1
         where = anchor[first]
         out.append((first + at, last + at, rank(where, where + window), rank(first, last + length)))
-    return tuple(np.concatenate(c) for c in zip(*out)) if out else (np.zeros(0, np.int64),) * 4
+    return tuple(np.concatenate(c) for c in zip(*out)) if out else (
+        np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64))
 
 
 def _bytes(text: str | None) -> np.ndarray:
@@ -86,6 +87,25 @@ def _lists(rows: list[tuple], names: list[str], types: list) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.StructArray.from_arrays(columns, names))
 
 
+def _distinct_runs(first: np.ndarray, last: np.ndarray, anchor: np.ndarray, whole: np.ndarray) -> tuple:
+    """One row for every different run of a text, with how often the text holds it.
+
+    The further occurrences of a run are repeated for certain. Neighbouring ones
+    become one stretch of weight 2 with an anchor of its own, so text that
+    repeats one phrase over and over does not gather in one class.
+    """
+    _, lead, times = np.unique(whole, return_index=True, return_counts=True)
+    again = np.ones(len(whole), bool)
+    again[lead] = False
+    again = np.flatnonzero(again)
+    new = np.flatnonzero(np.diff(again, prepend=-2) != 1)
+    until = last[again[np.append(new[1:], len(again)) - 1]] if len(again) else last[:0]
+    start = first[again[new]]
+    own = mix(whole[again[new]] + mix(start.astype(np.uint64) + np.uint64(len(whole))))
+    return (np.append(first[lead], start), np.append(last[lead], until), np.append(anchor[lead], own),
+            np.append(whole[lead], own), np.append(times, np.full(len(own), 2)))
+
+
 def _ranked_starts(picked: DataFrame, length: int) -> DataFrame:
     """The rank of every start in the runs listed in ``picked`` (``text_key, text, runs``)."""
     schema = "anchor long, part int, text_key long, first int, at array<int>, ranks array<bigint>"
@@ -149,25 +169,26 @@ def repeated_stretches(docs: DataFrame, length: int = 400) -> DataFrame:
     """
     shared_dir(docs.sparkSession)
     keyed = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
-    names, types = ["first", "last", "anchor", "whole"], [np.int32, np.int32, np.int64, np.int64]
+    names = ["first", "last", "anchor", "whole", "weight"]
+    types = [np.int32, np.int32, np.int64, np.int64, np.int32]
 
     def runs(texts: list) -> dict:
         found = []
         for text in texts:
-            first, last, anchor, whole = anchor_runs(_bytes(text), length)
-            found.append((first, last, anchor.view(np.int64), whole.view(np.int64)))
+            first, last, anchor, whole, weight = _distinct_runs(*anchor_runs(_bytes(text), length))
+            found.append((first, last, anchor.view(np.int64), whole.view(np.int64), weight))
         return {"runs": _lists(found, names, types)}
 
     table = map_texts(keyed, ["doc_id", "text_key"], runs,
-                      "runs array<struct<first:int,last:int,anchor:bigint,whole:bigint>>") \
+                      "runs array<struct<first:int,last:int,anchor:bigint,whole:bigint,weight:int>>") \
         .select("doc_id", "text_key", F.inline("runs"))
     # A class gets few rows from any document, so even text that is in every document spreads out.
     same, anchored = Window.partitionBy("anchor", "whole"), Window.partitionBy("anchor")
     place = F.struct("text_key", "doc_id", "first")
     ranked = (table.repartition("anchor")
-              .withColumn("copies", F.count(F.lit(1)).over(same))
+              .withColumn("copies", F.sum("weight").over(same))
               .withColumn("chosen", F.min(place).over(same) == place)
-              .withColumn("size", F.count(F.lit(1)).over(anchored))
+              .withColumn("size", F.sum("weight").over(anchored))
               .where("size > 1")
               .withColumn("mixed", F.min("whole").over(anchored) != F.max("whole").over(anchored))
               .select("doc_id", "text_key", "first", "last", "anchor", "size",
