@@ -51,7 +51,7 @@ def codewords(n: int) -> np.ndarray:
     if n <= 6:
         columns = [[1 if i == 0 or not k >> (i - 1) & 1 else -1 for i in range(n)]
                    for k in range(1, 1 << max(n - 1, 0))]
-        return np.array(columns, float).reshape(-1, n).T
+        return np.array(columns, float).reshape(len(columns), n).T
     rng = np.random.default_rng(n)
     columns: set = set()
     while len(columns) < 8 * n.bit_length():
