@@ -89,7 +89,9 @@ class LanguageModel:
                 w += momentum
             return w
 
-        back = np.arange(len(texts)) % 5 == 0
+        back = np.zeros(len(texts), bool)
+        for i in range(len(languages)):
+            back[np.flatnonzero(row == i)[::5]] = True
         right = np.ones(codes.shape[1])
         if back.any() and not back.all():
             guess = predict_logistic(x[back], train(np.nonzero(~back)[0])) > 0.5

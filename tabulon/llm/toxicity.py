@@ -126,7 +126,9 @@ class ToxicityModel:
         text scores ``toxic_share``.
         """
         labels = np.array(toxic, int)
-        halves = np.arange(len(texts)) % 2
+        halves = np.zeros(len(texts), int)
+        for t in (0, 1):
+            halves[np.flatnonzero(labels == t)[::2]] = 1
         if min((labels[halves == h] == t).sum() for h in (0, 1) for t in (0, 1)) == 0:
             return cls(None, np.array([toxic_share]), (0.0, 1.0))
         x = np.zeros((len(texts), 6))
