@@ -12,8 +12,8 @@ RUSH_HOURS = (7, 8, 9, 16, 17, 18)
 
 # Accepted reading-time layouts: "YYYY-MM-DD HH:MM:SS", the same with "T",
 # and "YYYY/MM/DD HH:MM" (seconds 0). Anything else does not parse.
-ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
-SLASH_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}$"
+ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+SLASH_TIME_PATTERN = r"^[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

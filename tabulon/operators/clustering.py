@@ -70,6 +70,9 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
     rows = rows.where(F.col("__id").isNotNull())
     for i in range(d):
         rows = rows.withColumn(cells[i], F.floor(F.col(fcols[i]) / F.lit(side)).cast("long"))
+    # The last digits of a standardised value can differ between two evaluations, and both the
+    # distinct points and the final join use these rows: they are computed once.
+    rows = rows.checkpoint(eager=True)
     # Distinct points, each with its multiplicity and smallest id.
     pts = rows.groupBy(*cells, *fcols).agg(F.count(F.lit(1)).alias("__w"), F.min("__id").alias("__pt")) \
         .checkpoint(eager=True)

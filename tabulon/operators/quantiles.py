@@ -1,9 +1,9 @@
 """Exact and approximate quantiles that scale to very large groups.
 
 ``percentile`` keeps every value of a group in one task's memory. The exact
-path here ranks values with the range-partitioned positional index, picks the
-two order statistics around ``p * (n - 1)`` and interpolates linearly, so no
-task holds more than a range of one group.
+path here counts each distinct value, adds the counts up over range partitions,
+picks the two order statistics around ``p * (n - 1)`` and interpolates linearly.
+No task holds more than a range of distinct values, however often one occurs.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tabulon.operators.ordering import positional_index
+from tabulon.operators.ordering import cumulative_sum
 
 
 def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
@@ -26,19 +26,29 @@ def exact_quantiles(df: DataFrame, value_col: str, probs: Sequence[float],
     """
     groups = list(group_by)
     values = df.where(F.col(value_col).isNotNull()).select(*groups, F.col(value_col).alias("__q_v"))
-    # A unique tie-break is not needed: equal values are interchangeable.
-    indexed = positional_index(values, ["__q_v"], groups, "__q_pos", size_col="__q_n")
-    n1 = F.col("__q_n") - 1
-    wanted = []
-    for p in probs:
-        wanted += [F.floor(F.lit(float(p)) * n1), F.ceil(F.lit(float(p)) * n1)]
-    picked = indexed.where(F.array_contains(F.array(*wanted), F.col("__q_pos")))
+    # A value of any frequency is one row from here on, so no range holds a hot value's rows.
+    counts = values.groupBy(*groups, "__q_v").agg(F.count(F.lit(1)).alias("__q_c"))
+    placed = cumulative_sum(counts, [*groups, "__q_v"], ["__q_c"], prefix="__q_before").checkpoint()
+    totals = placed.groupBy(*[F.col(g).alias(f"__q_g{i}") for i, g in enumerate(groups)]).agg(
+        F.min("__q_before__q_c").alias("__q_first"), F.sum("__q_c").alias("__q_n"))
+    same = F.lit(True)
+    for i, g in enumerate(groups):
+        same = same & F.col(g).eqNullSafe(F.col(f"__q_g{i}"))
+    # Without groups the totals are a single row.
+    indexed = placed.join(totals if groups else F.broadcast(totals), same)
+    start = F.col("__q_before__q_c") - F.col("__q_first")
     probs_arr = F.array(*[F.lit(float(p)) for p in probs])
-    rows = (picked.select(*groups, "__q_n", "__q_pos", "__q_v", F.explode(probs_arr).alias(prob_col))
-            .withColumn("__q_rank", F.col(prob_col) * (F.col("__q_n") - 1)))
-    agg = rows.groupBy(*groups, prob_col).agg(
-        F.max(F.when(F.col("__q_pos") == F.floor("__q_rank"), F.col("__q_v"))).alias("__q_lo"),
-        F.max(F.when(F.col("__q_pos") == F.ceil("__q_rank"), F.col("__q_v"))).alias("__q_hi"),
+    rows = indexed.select(*groups, "__q_v", "__q_c", "__q_n", start.alias("__q_pos"),
+                          F.explode(probs_arr).alias(prob_col)) \
+        .withColumn("__q_rank", F.col(prob_col) * (F.col("__q_n") - 1))
+
+    def holds(position):
+        return (F.col("__q_pos") <= position) & (position < F.col("__q_pos") + F.col("__q_c"))
+
+    low, high = holds(F.floor("__q_rank")), holds(F.ceil("__q_rank"))
+    agg = rows.where(low | high).groupBy(*groups, prob_col).agg(
+        F.max(F.when(low, F.col("__q_v"))).alias("__q_lo"),
+        F.max(F.when(high, F.col("__q_v"))).alias("__q_hi"),
         F.first("__q_rank").alias("__q_rank"))
     frac = F.col("__q_rank") - F.floor("__q_rank")
     return agg.select(*groups, prob_col,

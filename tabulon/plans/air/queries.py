@@ -61,14 +61,14 @@ def weather_index(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def trend_table(clean: DataFrame, last: int = 24) -> DataFrame:
-    """Per station: readings with PM2.5, and the slope of its last ``last`` values.
+    """Per station with any reading: readings with PM2.5, and the slope of its last ``last`` values.
 
     The last readings come from a ranked window with a limit, which Spark runs
     as a per-partition group limit before the shuffle, so a station's rows
     never all meet in one task. The slope is regressed on positions 0..last-1.
     """
     vals = clean.where(F.col("pm25").isNotNull())
-    counts = vals.groupBy(*STATION).agg(F.count(F.lit(1)).alias("readings"))
+    counts = clean.groupBy(*STATION).agg(F.count("pm25").alias("readings"))
     newest_first = Window.partitionBy(*STATION).orderBy(F.desc("ts"), F.desc("reading_id"))
     tail = vals.withColumn("__rn", F.row_number().over(newest_first)).where(F.col("__rn") <= last)
     slopes = tail.groupBy(*STATION).agg(

@@ -25,7 +25,7 @@ trend AS (
         FROM clean WHERE pm25 IS NOT NULL)
   WHERE rn <= 24 GROUP BY x_coord, y_coord
 )
-SELECT c.x_coord, c.y_coord, count(*) AS readings,
+SELECT c.x_coord, c.y_coord, count(c.pm25) AS readings,
        CASE WHEN any_value(t.n) = 24 THEN any_value(t.slope) END AS trend
 FROM clean c LEFT JOIN trend t USING (x_coord, y_coord)
-WHERE c.pm25 IS NOT NULL GROUP BY c.x_coord, c.y_coord
+GROUP BY c.x_coord, c.y_coord
