@@ -102,9 +102,14 @@ def linked_fingerprints(prints: DataFrame, max_bits: int = 2, position_bytes: in
         named = shared.where(~small).select("fingerprint", "slot", F.explode(
             F.transform(F.element_at(flips, F.col("slot") + 1),
                         lambda x: F.col("fingerprint").bitwiseXOR(x))).alias("centre"))
-        least = F.min("fingerprint").over(Window.partitionBy("slot", "centre"))
-        links = links.unionByName(named.select(
-            least.alias("src"), F.col("fingerprint").alias("dst")).where("src != dst"))
+        # Members in the middle of a crowd are named most. With them as hubs, links stay few.
+        centre, own = Window.partitionBy("slot", "centre"), Window.partitionBy("slot", "fingerprint")
+        hub = F.max(F.struct("crowd", "fingerprint")).over(centre)["fingerprint"]
+        spokes = named.withColumn("named", F.count(F.lit(1)).over(centre)) \
+            .withColumn("crowd", F.max(F.when(F.col("centre") == F.col("fingerprint"), F.col("named"))).over(own)) \
+            .select("fingerprint", hub.alias("hub")).where("hub != fingerprint")
+        links = links.unionByName(spokes.select(
+            F.least("hub", "fingerprint").alias("src"), F.greatest("hub", "fingerprint").alias("dst")))
     return links.distinct()
 
 
