@@ -97,3 +97,14 @@ def forecast_model_vs_persistence(spark: SparkSession, base_dir: str) -> DataFra
     model = pooled_rmse(tests, "targets", "predicted").withColumnRenamed("rmse", "model_rmse")
     naive = pooled_rmse(tests, "targets", "naive").select(F.col("rmse").alias("persistence_rmse"))
     return model.crossJoin(naive)
+
+
+def model_forecast_vs_actual(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Actual PM2.5 and the trained forecaster's value per horizon for the first test window."""
+    clean = clean_readings(read_table(spark, base_dir, TABLE))
+    split = ordered_split(forecast_windows_of(clean)).checkpoint(eager=True)
+    first = split.where(F.col("split") == "test").orderBy("order_no").limit(1)
+    predicted = forecast_model(split).predict(first)
+    return predicted.select(F.posexplode(F.arrays_zip("targets", "predicted")).alias("h", "p")) \
+        .select((F.col("h") + 1).cast("int").alias("horizon"), F.col("p")["targets"].alias("actual"),
+                F.col("p")["predicted"].alias("predicted"))

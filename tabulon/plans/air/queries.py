@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabulon.functions.temporal import ISO_TIME_PATTERN, SLASH_TIME_PATTERN
 from tabulon.operators.clustering import dbscan
 from tabulon.operators.encoding import standardize_columns
 from tabulon.plans.air.prepare import (
-    CLEAN_COLUMNS, STATION, clean_readings, exceedance, forecast_windows_of, ordered_split,
+    CLEAN_COLUMNS, STATION, clean_readings, exceedance, forecast_windows_of, ordered_split, parsed,
     weather_index_expr,
 )
+from tabulon.session import run_dir
 from tabulon.sources.tables import read_table
 
 TABLE = "air_readings"
@@ -135,3 +137,49 @@ def cluster_pollution_risk(spark: SparkSession, base_dir: str) -> DataFrame:
     clean = _clean(spark, base_dir)
     return cluster_risk(clean, hotspot_labels(clean)).select(
         "cluster", "readings", "mean_pm25", "exceed_share", "risk")
+
+
+def station_hourly_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean PM2.5 per station and hour of day: the daily cycle behind the forecast."""
+    return _clean(spark, base_dir).where("pm25 IS NOT NULL") \
+        .groupBy(*STATION, F.hour("ts").alias("hour")) \
+        .agg(F.count("pm25").alias("pm25_readings"), F.avg("pm25").alias("mean_pm25"))
+
+
+def quarantine_report(raw: DataFrame) -> DataFrame:
+    """Totals of the readings read, repeated, quarantined and kept, and each quarantined time text.
+
+    A text is of kind ``missing`` (null), ``empty``, ``impossible`` (an accepted
+    form that names no real time) or ``other``. Repeated ids are exact copies.
+    """
+    ids = parsed(raw).groupBy("reading_id").agg(
+        F.count(F.lit(1)).alias("rows"), F.any_value("ts_text").alias("ts_text"),
+        F.any_value("ts").isNotNull().alias("kept"))
+    total = ids.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("read"), F.count(F.lit(1)).alias("ids"),
+                    F.count_if("kept").alias("kept"))
+    totals = total.select(F.inline(F.array(*[
+        F.struct(F.lit(line).alias("line"), F.lit(None).cast("string").alias("kind"),
+                 F.lit(None).cast("string").alias("ts_text"), value.cast("long").alias("readings"))
+        for line, value in (("read", F.col("read")), ("repeated", F.col("read") - F.col("ids")),
+                            ("quarantined", F.col("ids") - F.col("kept")), ("kept", F.col("kept")))])))
+    text = F.col("ts_text")
+    kind = F.when(text.isNull(), "missing").when(text == "", "empty") \
+        .when(text.rlike(ISO_TIME_PATTERN) | text.rlike(SLASH_TIME_PATTERN), "impossible").otherwise("other")
+    texts = ids.where(~F.col("kept")).groupBy("ts_text").agg(F.count(F.lit(1)).alias("readings")) \
+        .select(F.lit("text").alias("line"), kind.alias("kind"), "ts_text", "readings")
+    return totals.unionByName(texts)
+
+
+def air_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Account for every reading, and list the raw time texts that were quarantined."""
+    return quarantine_report(read_table(spark, base_dir, TABLE))
+
+
+def air_corrected_readings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish one reading per station and time: corrected re-sends replace earlier versions whole."""
+    path = f"{run_dir(spark, 'air_corrected_readings')}/readings"
+    fields = ["reading_id", "pm25", "temperature", "humidity", "wind_speed"]
+    latest = _clean(spark, base_dir).groupBy(*STATION, "ts").agg(
+        F.max_by(F.struct(*fields), "reading_id").alias("last"), F.count(F.lit(1)).alias("versions"))
+    latest.select(*STATION, "ts", "last.*", "versions").write.parquet(path)
+    return spark.read.parquet(path)

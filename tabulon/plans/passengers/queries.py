@@ -172,3 +172,18 @@ def stratified_folds(spark: SparkSession, base_dir: str, folds: int = 5, seed: i
     train, _ = read_passengers(spark, base_dir)
     return stratified_fold_labels(train.select("passenger_id", "survived"), "passenger_id",
                                   "survived", folds, seed).select("passenger_id", "fold")
+
+
+def passenger_family_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Describe family size and fare per person, and count passengers travelling alone."""
+    people = with_features(all_passengers(spark, base_dir)).select(
+        "family_size", "is_alone", F.when(F.col("family_size") != 0, nan_to_null(F.col("fare_per_person")))
+        .alias("fare_per_person"))
+    names = ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]
+    described = describe(people, ["family_size", "fare_per_person"]).select(
+        F.col("column_name").alias("feature"), F.inline(F.array(*[
+            F.struct(F.lit(n).alias("statistic"), F.col(n).cast("double").alias("value")) for n in names])))
+    alone = people.agg(F.count_if(F.col("is_alone") == 0).alias("0"), F.count_if(F.col("is_alone") == 1).alias("1")) \
+        .select(F.lit("is_alone").alias("feature"), F.inline(F.array(*[
+            F.struct(F.lit(n).alias("statistic"), F.col(n).cast("double").alias("value")) for n in "01"])))
+    return described.unionByName(alone)

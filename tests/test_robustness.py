@@ -9,7 +9,11 @@ from tabulon.functions.temporal import parse_reading_time
 from tabulon.models.kmeans import _lloyd_step, _seed_centres
 from tabulon.operators.clustering import dbscan
 from tabulon.operators.quantiles import exact_quantiles
-from tabulon.plans.air.queries import trend_table
+from tabulon.plans.air import jobs as air_jobs
+from tabulon.plans.air import queries as air
+from tabulon.plans.air.queries import quarantine_report, trend_table
+from tabulon.plans.passengers import queries as passengers
+from tabulon.plans.traffic import modeling as traffic_models
 
 
 def test_clusters_keep_every_row_when_the_partitions_change(spark):
@@ -55,3 +59,28 @@ def test_a_final_newline_is_no_reading_time(spark):
 def test_a_station_without_values_has_a_trend_row(spark):
     clean = spark.sql("SELECT 1L reading_id, timestamp_ntz'2025-01-01' ts, 1D x_coord, 2D y_coord, CAST(NULL AS DOUBLE) pm25")
     assert [(r["readings"], r["trend"]) for r in trend_table(clean).collect()] == [(0, None)]
+
+
+def test_quarantine_report_accounts_for_every_row(spark):
+    rows = [(1, "2025-01-01 10:00:00"), (1, "2025-01-01 10:00:00"), (2, None), (3, ""), (4, "2025-02-30 10:00:00"),
+            (5, "soon"), (6, "soon")]
+    got = {(r["line"], r["ts_text"]): (r["kind"], r["readings"]) for r in quarantine_report(
+        spark.createDataFrame(rows, "reading_id long, ts_text string")).collect()}
+    assert got == {("read", None): (None, 7), ("repeated", None): (None, 1), ("quarantined", None): (None, 5),
+                   ("kept", None): (None, 1), ("text", None): ("missing", 1), ("text", ""): ("empty", 1),
+                   ("text", "2025-02-30 10:00:00"): ("impossible", 1), ("text", "soon"): ("other", 2)}
+
+
+def test_reports_agree_with_the_tables_they_sum_up(spark, sf0001):
+    hourly = air.station_hourly_profile(spark, sf0001).agg(F.sum("pm25_readings")).first()[0]
+    assert hourly == air.air_station_inventory(spark, sf0001).agg(F.sum("pm25_readings")).first()[0]
+    corrected = air.air_corrected_readings(spark, sf0001)
+    assert corrected.agg(F.sum("versions")).first()[0] == air.air_readings_ingest(spark, sf0001).count()
+    family = {(r["feature"], r["statistic"]): r["value"] for r in passengers.passenger_family_summary(spark, sf0001).collect()}
+    people = passengers.passenger_features(spark, sf0001).toPandas()
+    assert len(family) == 18 and family["is_alone", "1"] == people.is_alone.sum()
+    assert np.isclose(family["fare_per_person", "q25"], people.fare_per_person.quantile(0.25))
+    forecast = air_jobs.model_forecast_vs_actual(spark, sf0001).collect()
+    assert [r["horizon"] for r in sorted(forecast)] == [1, 2, 3, 4, 5, 6]
+    curves = traffic_models.kmeans_severity_curves(spark, sf0001).toPandas()
+    assert curves.groupby("cluster").size().eq(200).all() and (curves.bandwidth > 0).all()
