@@ -192,6 +192,26 @@ def test_fuzzy_lines_keep_one_occurrence(spark, empty):
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
+def test_fuzzy_lines_join_groups_like_comparing_all_pairs(spark):
+    # Made-up lines: the last word grows, so that only neighbours in a chain are similar enough.
+    base = [sentence(40 + i, 60) for i in range(3)]
+    lines = [b + "s" * n for b in base for n in range(25)] + [b + "x" * 30 for b in base]
+    least = 1 - 2.5 / max(map(len, lines))
+    prints = fuzzy_lines.run_fingerprints(*fuzzy_lines.hash_words(lines)).tolist()
+    group = list(range(len(lines)))
+    for i, a in enumerate(lines):
+        for j, b in enumerate(lines[:i]):
+            if (prints[i] ^ prints[j]).bit_count() <= 2 \
+                    and fuzzy_lines.edit_distance(a, b) <= (1 - least) * max(len(a), len(b)):
+                old, new = max(group[i], group[j]), min(group[i], group[j])
+                group = [new if g == old else g for g in group]
+    want = {(i, g) for i, g in enumerate(group) if i != g}
+    assert len(want) > 20 and len(set(group)) > 6
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(4)
+    found = fuzzy_lines.repeated_lines(docs, min_similarity=least)
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found.collect()} == want
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, empty):
     items = [(i, sentence(500 + i, n)) for i, n in enumerate([8, 20, 47, 90, 300])] + [(9, None), (10, "too short")]
     rows = [(i, f"{sentence(i, 25)}\n{text.upper()}. {sentence(i + 50, 25)}") for i, text in items[:5]]
