@@ -11,10 +11,11 @@ from tabulon.session import shared_dir
 def connected_components(edges: DataFrame, src_col: str = "src", dst_col: str = "dst") -> DataFrame:
     """``node, component`` for every node of ``edges``: the smallest node it is connected to.
 
-    Each round contracts the graph: a node joins the neighbour that comes first
-    in a hashed order (itself included) and its edges move there. The hashed
-    order makes the number of nodes left fall by a constant factor per round,
-    whatever the shape of the graph, so chains take few rounds too. The loop ends
+    Each round contracts the graph: a node joins the one that comes first in a
+    hashed order among all at most two edges away (itself included), and its
+    edges move there. A star contracts in one round. The hashed order makes the
+    nodes left in other shapes fall by a constant factor per round, so chains
+    take few rounds too. The loop ends
     when no edge is left. Edges and labels are checkpointed every round; only a
     row count reaches the driver. Edges with a null end are ignored.
     """
@@ -28,11 +29,12 @@ def connected_components(edges: DataFrame, src_col: str = "src", dst_col: str =
     while True:
         both = edges.union(edges.select("b", "a"))
         # A new order each round: a fixed one could stall on an unlucky graph.
-        order = F.xxhash64(F.lit(step), F.col("b"))
-        own = F.xxhash64(F.lit(step), F.col("a"))
-        hook = both.groupBy("a").agg(F.min(F.struct(order, "b")).alias("near")) \
-            .select("a", F.when(F.struct(own, "a") < F.col("near"), F.col("a"))
-                    .otherwise(F.col("near.b")).alias("to")).checkpoint()
+        own, other = (F.struct(F.xxhash64(F.lit(step), F.col(c)).alias("rank"), F.col(c).alias("node"))
+                      for c in ("a", "b"))
+        near = both.groupBy("a").agg(F.min(other).alias("near")) \
+            .select(F.col("a").alias("b"), F.least(own, "near").alias("near"))
+        hook = both.join(near, "b").groupBy("a").agg(F.min("near").alias("near")) \
+            .select("a", F.col("near.node").alias("to")).checkpoint()
         if hook.isEmpty():
             break
         labels = labels.join(hook.withColumnRenamed("a", "root"), "root", "left") \
