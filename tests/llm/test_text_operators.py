@@ -187,8 +187,7 @@ def test_fuzzy_lines_keep_one_occurrence(spark, empty):
     assert pair == [60, 1]
     left = {r["doc_id"]: r["text"] for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
     assert left[1] == rows[0][1] and left[2] == rows[1][1].split("\n")[0] and left[4] == "short one" and left[5] is None
-    close = fuzzy_lines.run_fingerprints(*fuzzy_lines.hash_words([line, near]))
-    assert left[3] == ("" if int(close[0] ^ close[1]).bit_count() <= 2 else near)
+    assert left[3] == ""
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
 
@@ -197,21 +196,31 @@ def test_fuzzy_lines_join_groups_like_comparing_all_pairs(spark):
     base = [sentence(40 + i, 60) for i in range(3)]
     lines = [b + "s" * n for b in base for n in range(25)] + [b + "x" * 30 for b in base]
     least = 1 - 2.5 / max(map(len, lines))
-    prints = fuzzy_lines.run_fingerprints(*fuzzy_lines.hash_words(lines)).tolist()
     group = list(range(len(lines)))
     for i, a in enumerate(lines):
         for j, b in enumerate(lines[:i]):
-            if (prints[i] ^ prints[j]).bit_count() <= 2 \
-                    and fuzzy_lines.edit_distance(a, b) <= (1 - least) * max(len(a), len(b)):
+            if fuzzy_lines.edit_distance(a, b) <= (1 - least) * max(len(a), len(b)):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
     want = {(i, g) for i, g in enumerate(group) if i != g}
-    assert len(want) > 20 and len(set(group)) > 6
+    assert len(want) > 20 and len(set(group)) == 6
     docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(4)
     found = fuzzy_lines.repeated_lines(docs, min_similarity=least)
     assert {(r["doc_id"], r["kept_doc_id"]) for r in found.collect()} == want
 
 
+def test_changed_lines_are_found_at_every_length(spark):
+    # Made-up lines: in each copy every eighth word is replaced.
+    lines = [sentence(900 + i, n) for i, n in enumerate([8, 12, 20, 40, 100, 300] * 5)]
+    copies = [" ".join("altered" if k % 8 == 5 else w for k, w in enumerate(line.split())) for line in lines]
+    alike = [i for i, (a, b) in enumerate(zip(lines, copies))
+             if fuzzy_lines.edit_distance(a, b) <= 0.2 * max(len(a), len(b))]
+    assert len(alike) > 20
+    docs = spark.createDataFrame(list(enumerate(lines + copies)), "doc_id long, text string")
+    found = {(r["doc_id"], r["kept_doc_id"]) for r in fuzzy_lines.repeated_lines(docs).collect()}
+    assert found == {(i + len(lines), i) for i in alike}
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, empty):
     items = [(i, sentence(500 + i, n)) for i, n in enumerate([8, 20, 47, 90, 300])] + [(9, None), (10, "too short")]
     rows = [(i, f"{sentence(i, 25)}\n{text.upper()}. {sentence(i + 50, 25)}") for i, text in items[:5]]
