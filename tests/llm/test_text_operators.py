@@ -221,6 +221,16 @@ def test_changed_lines_are_found_at_every_length(spark):
     assert found == {(i + len(lines), i) for i in alike}
 
 
+def test_twins_are_found_in_a_crowd_of_unlike_lines(spark):
+    # Made-up lines: all share their first part, but only the two twins of each pair are similar.
+    common = sentence(77, 40)
+    ends = [sentence(2000 + i, 40) for i in range(60)]
+    lines = [f"{common} {end}{tail}" for tail in ("", " more") for end in ends]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = {(r["doc_id"], r["kept_doc_id"]) for r in fuzzy_lines.repeated_lines(docs, min_similarity=0.9).collect()}
+    assert found == {(i + len(ends), i) for i in range(len(ends))}
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, empty):
     items = [(i, sentence(500 + i, n)) for i, n in enumerate([8, 20, 47, 90, 300])] + [(9, None), (10, "too short")]
     rows = [(i, f"{sentence(i, 25)}\n{text.upper()}. {sentence(i + 50, 25)}") for i, text in items[:5]]
