@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -11,6 +12,9 @@ _BASE = 0x9E3779B97F4A7C15
 _PIECE = 1 << 20
 #: Letters, digits and every byte of a character beyond ASCII belong to words.
 _IN_WORD = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
+#: Characters of scripts that write no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf"
+                      "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 #: A byte's eight bits, each in a byte of its own.
 _SPREAD = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
 _ONES = np.uint64(0x0101010101010101)
@@ -36,8 +40,10 @@ def hash_words(texts: list) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all words of ``texts`` in order, and where each text's words begin (and the end).
 
     Texts are compared in lower case; punctuation and white space only part words.
+    In scripts without spaces every character is a word.
     """
-    encoded = [(t or "").lower().encode("utf-8", "surrogatepass") for t in texts]
+    parted = [t if not t or t.isascii() else UNSPACED.sub(r" \g<0> ", t) for t in texts]
+    encoded = [(t or "").lower().encode("utf-8", "surrogatepass") for t in parted]
     data = np.frombuffer(b" ".join([*encoded, b""]) + b" ", np.uint8)
     inside = _IN_WORD[data]
     edges = np.flatnonzero(np.diff(inside, prepend=False))

@@ -186,7 +186,7 @@ def test_fuzzy_lines_keep_one_occurrence(spark, empty):
     pair = [len(line.split()), fuzzy_lines.edit_distance(line, near)]
     assert pair == [60, 1]
     left = {r["doc_id"]: r["text"] for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
-    assert left[1] == rows[0][1] and left[2] == rows[1][1].split("\n")[0] and left[4] == "short one" and left[5] is None
+    assert left[1] == rows[0][1] and left[2] == rows[1][1].split("\n")[0] and left[4] == "" and left[5] is None
     assert left[3] == ""
     assert fuzzy_lines.repeated_lines(empty).count() == 0
 
@@ -221,6 +221,14 @@ def test_changed_lines_are_found_at_every_length(spark):
     assert found == {(i + len(lines), i) for i in alike}
 
 
+def test_short_and_unspaced_lines_repeat_too(spark):
+    rows = [(1, "Read more\n今日は天気がとても良いので散歩に行きます\nshort a\n---"),
+            (2, "read more!\n今日は天気がとても良いので散歩に行きたい\nshort b\n---")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {r["doc_id"]: r["text"] for r in fuzzy_lines.drop_repeated_lines(docs).collect()}
+    assert left == {1: rows[0][1], 2: "short b\n---"}
+
+
 def test_twins_are_found_in_a_crowd_of_unlike_lines(spark):
     # Made-up lines: all share their first part, but only the two twins of each pair are similar.
     common = sentence(77, 40)
