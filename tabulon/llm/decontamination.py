@@ -1,10 +1,9 @@
 """Find benchmark items inside documents.
 
-Documents are read through windows as long as the items. A window and an item
-are compared by their SimHash fingerprints: these are cut into three blocks, and
-an index of all block values within two bits of an item's finds every window up
-to eight bits away. What it finds is verified by the similarity of the word
-shingles, weighted by how often they occur.
+An item and a stretch of a document as long as it are compared by their word
+shingles, weighted by how often they occur. A copy as similar as asked lacks only
+few of the item's shingles. An index of the item's rarest shingles, one more than
+a copy can lack, therefore leads to every copy, wherever its changes stand.
 """
 
 from __future__ import annotations
@@ -18,30 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.textmap import map_texts
-from tabulon.llm.wordhash import bit_counts, hash_words, majority, shingle_hashes
+from tabulon.llm.wordhash import hash_words, shingle_hashes
 
-#: Fingerprints of a copy and its item differ in at most this many bits.
-RADIUS = 8
 #: Items are looked for in groups of about this many, each in one pass over the documents.
 ITEMS_AT_ONCE = 4000
 #: Items of fewer words are too short to tell a copy from chance.
 MIN_WORDS = 8
-_LONGEST_WINDOW = 250
 _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int64()),
                              ("similarity", pa.float64())]))
-_BLOCKS = ((0, 21), (21, 21), (42, 22))
-
-
-def window_size(words: int) -> int:
-    """The window for an item of ``words`` words: rounded down to a series that grows by a quarter.
-
-    A few sizes then serve all items. An item's fingerprint is that of its first
-    ``window_size`` words; the verification looks at the whole item.
-    """
-    size = MIN_WORDS
-    while (longer := math.ceil(size * 1.25)) <= min(words, _LONGEST_WINDOW):
-        size = longer
-    return size
 
 
 def shingle_similarity(a: np.ndarray, b: np.ndarray) -> float:
@@ -53,93 +36,81 @@ def shingle_similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 class ItemIndex:
-    """The items of one group, by window size and fingerprint block."""
+    """The items of one group, by their rarest shingles."""
 
-    def __init__(self, items: list[tuple]):
+    def __init__(self, items: list[tuple], min_similarity: float):
         """``items``: pairs of id and text."""
+        self.min_similarity = min_similarity
         words, edges = hash_words([text for _, text in items])
         runs = [words[a:b] for a, b in zip(edges, edges[1:])]
         self.items = [(i, run) for (i, _), run in zip(items, runs) if len(run) >= MIN_WORDS]
-        self.groups = {}
-        for size in sorted({window_size(len(run)) for _, run in self.items}):
-            members = [k for k, (_, run) in enumerate(self.items) if window_size(len(run)) == size]
-            prints = np.concatenate([majority(bit_counts(self.items[k][1][:size]), np.array([0]),
-                                              np.array([size])) for k in members])
-            self.groups[size] = (np.array(members), prints)
-        shingles = [shingle_hashes(run) for _, run in self.items]
-        self.shingles = np.unique(np.concatenate(shingles)) if shingles else np.zeros(0, np.uint64)
-        self._tables = self._known = None
-
-    def __getstate__(self):
-        return self.__dict__ | {"_tables": None, "_known": None}
-
-    def tables(self) -> list[np.ndarray]:
-        """For each block, the values near an item's, as bits that tell the window size."""
-        if self._tables is None:
-            self._tables = [np.zeros(1 << width, np.uint32) for _, width in _BLOCKS]
-            for g, (_, prints) in enumerate(self.groups.values()):
-                for table, (shift, width) in zip(self._tables, _BLOCKS):
-                    value = (prints >> np.uint64(shift) & np.uint64((1 << width) - 1)).astype(np.int64)
-                    for i in range(width):
-                        for j in range(i, width):
-                            table[value ^ (1 << i | 1 << j)] |= np.uint32(1 << g)
-                    table[value] |= np.uint32(1 << g)
-        return self._tables
-
-    def shared_shingles(self, words: np.ndarray) -> np.ndarray:
-        """How many of the first ``i`` shingles an item may hold too: never fewer than do."""
-        if self._known is None:
-            self._known = np.zeros(1 << 21, bool)
-            self._known[self.shingles >> np.uint64(43)] = True
-        known = self._known[shingle_hashes(words) >> np.uint64(43)]
-        return np.concatenate([[0], np.cumsum(known)])
-
-    def find(self, texts: list, min_similarity: float) -> list[list[dict]]:
-        """For each text, the items it holds; of several places the nearest fingerprint comes first."""
+        self.shingles = [shingle_hashes(run) for _, run in self.items]
+        #: For each length of shingle, the indexed ones in order and the item of each.
+        self.tables = {}
+        sizes = np.array([min(len(run), 5) for _, run in self.items])
+        for size in np.unique(sizes).tolist():
+            members = np.flatnonzero(sizes == size)
+            values, uses = np.unique(np.concatenate([np.unique(self.shingles[m]) for m in members]),
+                                     return_counts=True)
+            keys, owners = [], []
+            for m in members:
+                own = self.shingles[m]
+                lacking = math.floor((1 - min_similarity) * len(own) + 1e-9)
+                rarest = np.argsort(uses[np.searchsorted(values, own)], kind="stable")[:lacking + 1]
+                keys.append(np.unique(own[rarest]))
+                owners.append(np.full(len(keys[-1]), m))
+            keys, owners = np.concatenate(keys), np.concatenate(owners)
+            order = np.argsort(keys, kind="stable")
+            self.tables[size] = keys[order], owners[order]
+
+    def find(self, texts: list) -> list[list[dict]]:
+        """For each text, the items it holds, each at its most similar place."""
         words, edges = hash_words(texts)
-        found: list[dict] = [{} for _ in texts]
-        if not self.items or not len(words):
-            return [[] for _ in texts]
-        counts, tables = bit_counts(words), self.tables()
-        lengths, shared = np.diff(edges), None
-        for g, (size, (members, prints)) in enumerate(self.groups.items()):
-            room = np.maximum(lengths - size + 1, 0)
-            if not room.any():
-                continue
-            skipped = np.repeat(edges[:-1] - (np.cumsum(room) - room), room)
-            start = skipped + np.arange(len(skipped))
-            seen = majority(counts, start, start + size)
-            near = np.zeros(len(seen), bool)
-            for table, (shift, width) in zip(tables, _BLOCKS):
-                value = seen >> np.uint64(shift) & np.uint64((1 << width) - 1)
-                near |= (table[value.astype(np.int64)] >> np.uint32(g) & np.uint32(1)).astype(bool)
-            start, seen = start[near], seen[near]
-            if not len(start):
+        found: list[list[dict]] = [[] for _ in texts]
+        for size, (keys, owners) in self.tables.items():
+            if len(words) < size:
                 continue
-            shared = self.shared_shingles(words) if shared is None else shared
-            # A copy as similar as asked has at most this many shingles that its item lacks.
-            longest = max(len(self.items[m][1]) for m in members)
-            own = (1 - min_similarity) * (longest - 4) + 1e-9
-            enough = shared[start + size - 4] - shared[start] >= size - 4 - own
-            start, seen = start[enough], seen[enough]
-            for at in range(0, len(seen), 1 << 14):
-                apart = np.bitwise_count(seen[at:at + (1 << 14), None] ^ prints[None])
-                w, k = np.nonzero(apart <= RADIUS)
-                order = np.argsort(apart[w, k], kind="stable")
-                for s, m in zip(start[at + w[order]].tolist(), members[k[order]].tolist()):
-                    doc = int(np.searchsorted(edges, s, "right")) - 1
-                    if m in found[doc]:
-                        continue
-                    item, run = self.items[m]
-                    alike = shingle_similarity(words[s:min(s + len(run), edges[doc + 1])], run)
-                    if alike >= min_similarity:
-                        found[doc][m] = {"item_id": item, "start_word": int(s - edges[doc]),
-                                         "similarity": alike}
-        return [list(f.values()) for f in found]
+            seen = shingle_hashes(words, size)
+            low = np.searchsorted(keys, seen)
+            at = np.flatnonzero(keys[np.minimum(low, len(keys) - 1)] == seen)
+            doc = np.searchsorted(edges, at, "right") - 1
+            inside = at + size <= edges[doc + 1]
+            at, doc = at[inside], doc[inside]
+            low, high = low[at], np.searchsorted(keys, seen[at], "right")
+            pairs = {(d, m) for d, a, b in zip(doc.tolist(), low.tolist(), high.tolist())
+                     for m in owners[a:b].tolist()}
+            for d, m in sorted(pairs):
+                start, end = int(edges[d]), int(edges[d + 1])
+                place = self._best_place(words[start:end], seen[start:end - size + 1], m)
+                if place:
+                    found[d].append({"item_id": self.items[m][0], "start_word": place[0], "similarity": place[1]})
+        return found
+
+    def _best_place(self, words: np.ndarray, seen: np.ndarray, m: int) -> tuple[int, float] | None:
+        """Where item ``m`` is in a document most similarly, and how much; None if nowhere enough.
+
+        The best stretch can begin with one of the item's shingles: moving its
+        start up to the first of them loses none.
+        """
+        run, own = self.items[m][1], self.shingles[m]
+        shared = np.isin(seen, own)
+        counts = np.concatenate([[0], np.cumsum(shared)])
+        starts = np.flatnonzero(shared)
+        held = counts[np.minimum(starts + len(own), len(seen))] - counts[starts]
+        enough = held >= self.min_similarity * len(own) - 1e-9
+        starts, held = starts[enough], held[enough]
+        best = None
+        for s in starts[np.argsort(-held, kind="stable")].tolist():
+            alike = shingle_similarity(words[s:s + len(run)], run)
+            if alike >= self.min_similarity and (best is None or alike > best[1]):
+                best = s, alike
+                if alike == 1:
+                    break
+        return best
 
 
 def _few_at_a_time(texts: list, chars: int = 300_000) -> Iterator[list]:
-    """Parts of ``texts`` whose windows fit into the processor's cache."""
+    """Parts of ``texts`` whose words fit into the processor's cache."""
     part, size = [], 0
     for text in texts:
         part.append(text)
@@ -165,11 +136,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     out = None
     for g in range(groups):
         picked = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g)
-        index = ItemIndex([(r["item_id"], r["text"]) for r in picked.select("item_id", "text").collect()])
+        index = ItemIndex([(r["item_id"], r["text"]) for r in picked.select("item_id", "text").collect()],
+                          min_similarity)
         shared = docs.sparkSession.sparkContext.broadcast(index)
         found = map_texts(
             docs, ["doc_id"], lambda texts, s=shared: {"found": pa.array(
-                [f for part in _few_at_a_time(texts) for f in s.value.find(part, min_similarity)],
+                [f for part in _few_at_a_time(texts) for f in s.value.find(part)],
                 _FOUND)},
             "found array<struct<item_id:bigint,start_word:bigint,similarity:double>>")
         found = found.where(F.size("found") > 0).select("doc_id", F.inline("found"))

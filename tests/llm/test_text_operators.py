@@ -256,6 +256,20 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, empty):
     assert decontamination.benchmark_matches(docs, bench.where("false")).count() == 0
 
 
+def test_benchmark_items_are_found_with_as_many_changes_as_allowed():
+    # Made-up items and copies: adjacent words are replaced at the start or in the middle.
+    for n, changed in ((13, 1), (100, 6), (200, 17), (300, 28)):
+        items = [(i, sentence(3000 + i, n)) for i in range(30)]
+        index = decontamination.ItemIndex(items, 0.8)
+        copies = []
+        for i, text in items:
+            words, at = text.split(), 0 if n == 13 else 10 + i
+            words[at:at + changed] = [f"new{k}" for k in range(changed)]
+            copies.append(f"{sentence(i, 20)} {' '.join(words)} {sentence(i + 50, 20)}")
+        found = index.find(copies)
+        assert [[f["item_id"] for f in fs] for fs in found] == [[i] for i, _ in items]
+
+
 def test_language_is_learned_from_labelled_text(spark, empty):
     # Made-up languages with letters of their own.
     rng = random.Random(2)
