@@ -21,8 +21,6 @@ from tabulon.llm.wordhash import hash_words, shingle_hashes
 
 #: Items are looked for in groups of about this many, each in one pass over the documents.
 ITEMS_AT_ONCE = 4000
-#: Items of fewer words are too short to tell a copy from chance.
-MIN_WORDS = 8
 _FOUND = pa.list_(pa.struct([("item_id", pa.int64()), ("start_word", pa.int64()),
                              ("similarity", pa.float64())]))
 
@@ -43,7 +41,7 @@ class ItemIndex:
         self.min_similarity = min_similarity
         words, edges = hash_words([text for _, text in items])
         runs = [words[a:b] for a, b in zip(edges, edges[1:])]
-        self.items = [(i, run) for (i, _), run in zip(items, runs) if len(run) >= MIN_WORDS]
+        self.items = [(i, run) for (i, _), run in zip(items, runs) if len(run)]
         self.shingles = [shingle_hashes(run) for _, run in self.items]
         #: For each length of shingle, the indexed ones in order and the item of each.
         self.tables = {}
@@ -127,8 +125,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     """``doc_id, item_id, start_word, similarity`` for every item found in a document.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other
-    columns are ignored. Null and empty texts match nothing, nor do items of
-    fewer than eight words. Items are handed to the tasks in groups of bounded
+    columns are ignored. Null and empty texts match nothing. Items of few words
+    have too few shingles to lack one and must occur exactly. Items are handed to the tasks in groups of bounded
     size, so a benchmark of any length takes more passes, not more memory.
     Repeated rows on either side give repeated matches.
     """

@@ -270,6 +270,12 @@ def test_benchmark_items_are_found_with_as_many_changes_as_allowed():
         assert [[f["item_id"] for f in fs] for fs in found] == [[i] for i, _ in items]
 
 
+def test_short_and_unspaced_benchmark_items_are_found():
+    items = [(1, "Who wrote it?"), (2, "日本で一番高い山は何ですか"), (3, "never there"), (4, None)]
+    found = decontamination.ItemIndex(items, 0.8).find(["so who wrote it then", "問題:日本で一番高い山は何ですか。", "never", "who wrote"])
+    assert [[f["item_id"] for f in fs] for fs in found] == [[1], [2], [], []]
+
+
 def test_language_is_learned_from_labelled_text(spark, empty):
     # Made-up languages with letters of their own.
     rng = random.Random(2)
