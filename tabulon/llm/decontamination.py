@@ -148,6 +148,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item; those without an id are kept."""
-    found = benchmark_matches(docs, benchmark, min_similarity).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    """``docs`` without the documents that hold a benchmark item, chosen by their text, whatever their id."""
+    keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    found = benchmark_matches(keyed, benchmark, min_similarity).select(F.col("doc_id").alias("__key")).distinct()
+    return docs.join(found, F.xxhash64("text") == F.col("__key"), "left_anti")

@@ -139,14 +139,17 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
     """``docs`` with one document of each near-duplicate group left, the one with the smallest id.
 
-    Rows without a ``doc_id`` cannot be told apart and are kept. Where rows
-    repeat the smallest ``doc_id``, the one with the smallest text stays.
+    Documents are told apart by id and text together, so unlike texts that share
+    an id all stay. A row without a ``doc_id`` stays only if its group has none with one.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits)
+    text_key = F.xxhash64("text")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", text_key.alias("text_key"))
+    groups = near_duplicate_groups(docs.select(name.alias("doc_id"), "text"), shingle_words, max_bits)
     first = groups.where(F.col("doc_id") == F.col("component_id")).groupBy("doc_id").agg(
-        F.count(F.lit(1)).alias("__copies")).checkpoint()
-    kept = docs.join(first, "doc_id", "left_semi")
+        F.count(F.lit(1)).alias("__copies")) \
+        .select(F.col("doc_id.doc_id").alias("__id"), F.col("doc_id.text_key").alias("__key"), "__copies").checkpoint()
+    kept = docs.join(first, F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key == F.col("__key")), "left_semi")
     if not first.where("__copies > 1").isEmpty():
-        rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+        rank = F.row_number().over(Window.partitionBy("doc_id", text_key).orderBy("text"))
         kept = kept.withColumn("__rank", rank).where("__rank = 1").drop("__rank")
-    return kept.unionByName(docs.where("doc_id IS NULL"))
+    return kept

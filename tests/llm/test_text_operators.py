@@ -67,6 +67,13 @@ def test_simhash_groups(docs, texts, empty):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_near_duplicates_are_told_apart_by_id_and_text(spark):
+    a, b, c = (sentence(i, 60) for i in (61, 62, 63))
+    rows = [(1, a), (2, a), (2, b), (2, b), (None, b), (None, c), (None, c)]
+    kept = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, a), (2, b), (None, c)], key=str)
+
+
 def test_links_of_a_crowded_posting_connect_everything_within_reach(spark):
     rng = random.Random(7)
     base = rng.getrandbits(63)
@@ -251,7 +258,7 @@ def test_benchmark_items_are_found_wherever_they_stand(spark, empty):
     for at_once in (4000, 3):
         found = decontamination.benchmark_matches(docs, bench, items_at_once=at_once).collect()
         assert {(r["doc_id"], r["item_id"]) for r in found} == want
-    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, bench).collect()} == {7, 8, None}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, bench).collect()} == {7, 8}
     assert decontamination.benchmark_matches(empty, bench).count() == 0
     assert decontamination.benchmark_matches(docs, bench.where("false")).count() == 0
 
