@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabulon.llm import (decontamination, fuzzy_lines, language, near_duplicates, quality,
-                         repeated_text, sentencepiece_codec, toxicity, warc)
+                         repeated_text, sentencepiece_codec, toxicity, warc, whitening)
 from tabulon.llm.sampling import id_remainder
 from tabulon.session import run_dir
 
@@ -95,3 +95,28 @@ def text_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     return cut.select("doc_id", "n_bytes", removed.alias("n_removed"),
                       F.size("spans").cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_digests(manifest: DataFrame) -> DataFrame:
+    """The rows of a dataset manifest with a digest of each proof, and whether the current row passes it."""
+    siblings = F.transform("path", lambda level: F.concat(level["before"], level["after"]))
+    return manifest.select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(siblings, "").cast("binary"), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"), (F.col("version_root") == F.col("root")).alias("verified"))
+
+
+def embedding_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 32 whitened components of every usable embedding, one row each, with the quality of the whitening."""
+    vectors = whitening.usable_vectors(spark.read.parquet(f"{base_dir}/embeddings.parquet"))
+    model = whitening.fit_whitening(vectors, components=32, scale=64, offset=1_000_000)
+    if model is None or not len(model.variances):
+        return vectors.where("false").select(
+            "vec_id", *[F.lit(0).cast(kind).alias(name) for name, kind in (
+                ("component", "int"), ("n", "long"), ("deviation", "long"), ("whitened", "double"),
+                ("explained", "double"), ("identity_error", "double"))])
+    white = whitening.whiten(vectors, model, ["vec_id"])
+    explained = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances])
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
+        F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", explained[F.col("at")].alias("explained"),
+        F.lit(whitening.identity_error(white)).alias("identity_error"))
