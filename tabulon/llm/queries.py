@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabulon.llm import (decontamination, fuzzy_lines, language, near_duplicates, quality,
+from tabulon.llm import (circulant_minhash, decontamination, fuzzy_lines, language, near_duplicates, quality,
                          repeated_text, sentencepiece_codec, toxicity, warc, whitening)
 from tabulon.llm.sampling import id_remainder
 from tabulon.session import run_dir
@@ -120,3 +120,8 @@ def embedding_components(spark: SparkSession, base_dir: str) -> DataFrame:
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("long").alias("n"),
         F.expr("try_cast(deviation AS long)").alias("deviation"), "whitened", explained[F.col("at")].alias("explained"),
         F.lit(whitening.identity_error(white)).alias("identity_error"))
+
+
+def document_set_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's near-duplicate group by shared word shingles, and whether it is the one to keep."""
+    return circulant_minhash.near_duplicate_sets(documents(spark, base_dir))
