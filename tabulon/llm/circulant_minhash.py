@@ -109,9 +109,12 @@ class _Similarity:
 
 def _similar(pairs: DataFrame, sets: DataFrame, similarity: _Similarity) -> DataFrame:
     """The distinct pairs ``a, b`` of nodes whose whole sets are similar."""
-    left, right = sets.toDF("a", "a_set"), sets.toDF("b", "b_set")
+    pairs = pairs.select("a", "b").distinct().checkpoint()
+    # Only sets that are in a pair are moved.
+    paired = join_lookup(sets, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct(), ["node"], "inner")
+    left, right = paired.toDF("a", "a_set"), paired.toDF("b", "b_set")
     common = F.size(F.array_intersect("a_set", "b_set"))
-    return pairs.select("a", "b").distinct().join(left, "a").join(right, "b") \
+    return pairs.join(left, "a").join(right, "b") \
         .where(similarity.reached(common, F.size("a_set"), F.size("b_set"))).select("a", "b")
 
 
@@ -123,7 +126,7 @@ def _by_rare_shingles(members: DataFrame, sets: DataFrame, similarity: _Similari
     one of their first few in common. Shingles of a single member are shared with
     nobody; a set with many of them has too few left for a link.
     """
-    held = members.join(sets, "node").select("node", "component", "outside", F.size("shingles").alias("size"),
+    held = join_lookup(sets, members, ["node"], "inner").select("node", "component", "outside", F.size("shingles").alias("size"),
                                              F.explode("shingles").alias("shingle"))
     uses = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("uses"), F.min("size").alias("least")).where("uses > 1")
     shared = held.join(uses, "shingle")
