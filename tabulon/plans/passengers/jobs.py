@@ -7,11 +7,21 @@ from pyspark.sql import functions as F
 
 from tabulon.plans.passengers.prepare import COLUMNS, combine, read_passengers
 from tabulon.session import run_dir
+from tabulon.sources.csv import read_csv
+from tabulon.sources.tables import PASSENGER_TEST_SCHEMA, PASSENGER_TRAIN_SCHEMA
 
 # Accepted values of the categorical passenger fields.
 CLASSES = (1, 2, 3)
 SEXES = ("male", "female")
 OUTCOMES = (0, 1)
+# Column names in the header of the passenger files.
+CSV_NAMES = {
+    "PassengerId": "passenger_id", "Survived": "survived", "Pclass": "pclass", "Name": "name",
+    "Sex": "sex", "Age": "age", "SibSp": "sib_sp", "Parch": "parch", "Ticket": "ticket",
+    "Fare": "fare", "Cabin": "cabin", "Embarked": "embarked",
+}
+# Fields of the passenger files that stand for a missing value.
+CSV_MISSING = ("NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
 
 
 def validation_reasons() -> Column:
@@ -44,6 +54,18 @@ def validated(train: DataFrame, test: DataFrame) -> DataFrame:
     return checked.withColumn("reason", validation_reasons()).drop("__copies")
 
 
+def publish_passengers(train: DataFrame, test: DataFrame, out: str) -> DataFrame:
+    """Validate both lists and write the combined table, the quarantine and a report to ``out``."""
+    checked = validated(train, test).checkpoint(eager=True)
+    keep = [*COLUMNS, "labelled"]
+    checked.where(F.col("reason") == "").select(*keep).write.mode("overwrite").parquet(f"{out}/passengers")
+    checked.where(F.col("reason") != "").write.mode("overwrite").parquet(f"{out}/quarantine")
+    checked.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason") == "").alias("kept"),
+                F.count_if(F.col("reason") != "").alias("quarantined")) \
+        .write.mode("overwrite").parquet(f"{out}/report")
+    return train.sparkSession.read.parquet(f"{out}/passengers")
+
+
 def passenger_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and publish the combined passenger table.
 
@@ -51,13 +73,23 @@ def passenger_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = N
     (invalid rows with their reasons) and ``report`` (rows read, kept and
     quarantined), and returns the published table read back.
     """
-    out = out_dir or run_dir(spark, "passenger_ingest")
     train, test = read_passengers(spark, base_dir)
-    checked = validated(train, test).checkpoint(eager=True)
-    keep = [*COLUMNS, "labelled"]
-    checked.where(F.col("reason") == "").select(*keep).write.mode("overwrite").parquet(f"{out}/passengers")
-    checked.where(F.col("reason") != "").write.mode("overwrite").parquet(f"{out}/quarantine")
-    checked.agg(F.count(F.lit(1)).alias("read"), F.count_if(F.col("reason") == "").alias("kept"),
-                F.count_if(F.col("reason") != "").alias("quarantined")) \
-        .write.mode("overwrite").parquet(f"{out}/report")
-    return spark.read.parquet(f"{out}/passengers")
+    return publish_passengers(train, test, out_dir or run_dir(spark, "passenger_ingest"))
+
+
+def ingest_passenger_files(spark: SparkSession, labelled_path: str, unlabelled_path: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Read both passenger lists from CSV files, validate them and publish the combined table.
+
+    Columns are found by their header names. Writes the tables of
+    ``passenger_ingest`` and ``bad_records``: the records that do not fit the schema, with the path
+    they came from. A missing file or column is an error. Returns the published table read back.
+    """
+    out = out_dir or run_dir(spark, "passenger_files")
+    lists, bad = [], []
+    for path, schema in ((labelled_path, PASSENGER_TRAIN_SCHEMA), (unlabelled_path, PASSENGER_TEST_SCHEMA)):
+        rows = read_csv(spark, path, schema, CSV_MISSING, CSV_NAMES, "record").checkpoint(eager=True)
+        lists.append(rows.where("record IS NULL").drop("record"))
+        bad.append(rows.where("record IS NOT NULL").select(F.lit(path).alias("path"), "record"))
+    bad[0].unionByName(bad[1]).write.mode("overwrite").parquet(f"{out}/bad_records")
+    return publish_passengers(*lists, out)
