@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 
 class MultiStepForecaster:
-    """Fit one regressor per horizon on ``inputs`` -> ``targets[h]``."""
+    """Fit one regressor per horizon on ``inputs`` -> ``targets[h]``.
+
+    Without any window to fit on, the last input is the forecast for every horizon.
+    """
 
     def __init__(self, horizon: int = 6, reg_param: float = 0.0):
         self.horizon = horizon
@@ -28,7 +31,7 @@ class MultiStepForecaster:
                               *[F.col(targets_col)[h].alias(f"y{h}") for h in range(self.horizon)])
         data = data.persist()
         try:
-            self.models = [
+            self.models = [] if data.isEmpty() else [
                 LinearRegression(featuresCol="features", labelCol=f"y{h}", regParam=self.reg_param,
                                  solver="normal", standardization=False,
                                  predictionCol=f"__p{h}").fit(data)
@@ -40,6 +43,8 @@ class MultiStepForecaster:
     def predict(self, windows: DataFrame, inputs_col: str = "inputs",
                 out_col: str = "predicted") -> DataFrame:
         """Add ``out_col``: the forecast for every horizon, as one array."""
+        if not self.models:
+            return windows.withColumn(out_col, persistence_forecast(inputs_col, self.horizon))
         scored = windows.withColumn("features", array_to_vector(inputs_col))
         for m in self.models:
             scored = m.transform(scored)

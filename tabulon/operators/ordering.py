@@ -108,6 +108,27 @@ def cumulative_sum(df: DataFrame, order_by: Sequence[Column | str], value_cols:
     return out
 
 
+def run_numbers(df: DataFrame, breaks: Column, order_by: Sequence[Column | str], partition_by: Sequence[str] = (),
+                run_col: str = "run", buckets: int | None = None) -> DataFrame:
+    """Number the runs of consecutive rows between those where ``breaks`` is true.
+
+    ``run_col`` is the number of such rows before this one in its ``partition_by``
+    group, in ``order_by`` order: equal for all rows of a run, also when the run or
+    its group fills many range partitions, since every range starts with the count that the
+    earlier ones end with. Aggregate by the group and ``run_col`` to sum runs up.
+    """
+    part = list(partition_by)
+    broken = df.withColumn("__tb_break", F.coalesce(breaks, F.lit(False)).cast("long"))
+    tagged = _tag_ranges(broken, [*map(F.col, part), *map(_as_col, order_by)], _buckets(df, buckets))
+    earlier = Window.partitionBy(*part).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    carried = tagged.groupBy(_B, *part).agg(F.sum("__tb_break").alias(_N)) \
+        .withColumn(_OFF, F.coalesce(F.sum(_N).over(earlier), F.lit(0))).drop(_N)
+    within = Window.partitionBy(_B, *part).orderBy(_M).rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn(run_col, F.coalesce(F.sum("__tb_break").over(within), F.lit(0)))
+    return _join_on_groups(local, carried, part).withColumn(run_col, F.col(run_col) + F.col(_OFF)) \
+        .drop(_B, _M, _OFF, "__tb_break")
+
+
 def top_rows(df: DataFrame, order_by: Sequence[Column | str], k: int,
              rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order_by`` order, ranked 1..k.

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from tabulon.functions.fractions import floor_share
 from tabulon.functions.numeric import nan_to_null
 from tabulon.functions.temporal import parse_reading_time
+from tabulon.operators.lookup import join_lookup
 from tabulon.operators.ordering import positional_index
+from tabulon.session import shared_dir
 
 STATION = ("x_coord", "y_coord")
 MEASURES = ("pm25", "temperature", "humidity", "wind_speed")
@@ -23,14 +25,27 @@ def parsed(raw: DataFrame) -> DataFrame:
     return raw.withColumn("ts", parse_reading_time("ts_text"))
 
 
+def timed_readings(raw: DataFrame) -> DataFrame:
+    """Readings whose time parses, repeated ones included; NaN measures become NULL."""
+    return parsed(raw).where(F.col("ts").isNotNull()).select(
+        "reading_id", "ts", *STATION, *[nan_to_null(F.col(m)).alias(m) for m in MEASURES])
+
+
 def clean_readings(raw: DataFrame) -> DataFrame:
     """One row per reading_id whose time parses; NaN measures become NULL.
 
     Repeated ids are exact copies, so any one is kept. Corrected re-sends have
     new ids and stay as separate rows.
     """
-    ok = parsed(raw).where(F.col("ts").isNotNull()).dropDuplicates(["reading_id"])
-    return ok.select("reading_id", "ts", *STATION, *[nan_to_null(F.col(m)).alias(m) for m in MEASURES])
+    return timed_readings(raw).dropDuplicates(["reading_id"])
+
+
+def corrected_readings(clean: DataFrame) -> DataFrame:
+    """One reading per station and time, the latest version whole, with the number of ``versions``."""
+    fields = ["reading_id", *MEASURES]
+    latest = clean.groupBy(*STATION, "ts").agg(
+        F.max_by(F.struct(*fields), "reading_id").alias("last"), F.count(F.lit(1)).alias("versions"))
+    return latest.select(*STATION, "ts", "last.*", "versions")
 
 
 def quarantined_readings(raw: DataFrame) -> DataFrame:
@@ -41,15 +56,15 @@ def quarantined_readings(raw: DataFrame) -> DataFrame:
     return bad.select(*[c for c in raw.columns], reason.alias("reason"))
 
 
-def weather_index_expr(clean: DataFrame) -> Column:
+def weather_index_expr(readings: DataFrame) -> Column:
     """0.3 * scaled temperature + 0.4 * humidity / 100 + 0.3 * (1 - wind / max wind).
 
-    Extremes are whole-table scalar subqueries over the clean readings; a zero
-    denominator gives NULL, never an error.
+    Extremes are whole-table scalar subqueries over ``readings``, which may hold
+    repeated rows; a zero denominator gives NULL, never an error.
     """
-    tmin = clean.select(F.min("temperature")).scalar()
-    tmax = clean.select(F.max("temperature")).scalar()
-    wmax = clean.select(F.max("wind_speed")).scalar()
+    tmin = readings.select(F.min("temperature")).scalar()
+    tmax = readings.select(F.max("temperature")).scalar()
+    wmax = readings.select(F.max("wind_speed")).scalar()
     temp = F.try_divide(F.col("temperature") - tmin, tmax - tmin)
     wind = F.lit(1.0) - F.try_divide(F.col("wind_speed"), wmax)
     return (F.lit(0.3) * temp + F.lit(0.4) * F.col("humidity") / F.lit(100.0)
@@ -106,18 +121,65 @@ def forecast_windows_of(clean: DataFrame, lookback: int = 24, horizon: int = 6)
                             lookback, horizon)
 
 
+def _part(order_no: Column, size: Column, train_share: float, validation_share: float) -> Column:
+    trained = floor_share(size, train_share)
+    fitted = floor_share(trained, 1.0 - validation_share)
+    return (F.when(order_no < fitted, F.lit("train")).when(order_no < trained, F.lit("validation"))
+            .otherwise(F.lit("test")))
+
+
+WINDOW_ORDER = ("target_ts", *STATION, "window_start")
+
+
 def ordered_split(windows: DataFrame, train_share: float = 0.8, validation_share: float = 0.1
                   ) -> DataFrame:
     """Number windows by (target_ts, station, window_start); first part train, then test.
 
     The first floor(train_share * N) windows are for training and the rest
     test; the last share of the training part (after floor((1 - v) * T)) validates.
+    All columns of ``windows`` are sorted: leave out those that are not needed.
     """
-    idx = positional_index(windows, ["target_ts", *STATION, "window_start"], [], "order_no",
-                           size_col="__n")
-    trained = floor_share(F.col("__n"), train_share)
-    fitted = floor_share(trained, 1.0 - validation_share)
-    split = (F.when(F.col("order_no") < fitted, F.lit("train"))
-             .when(F.col("order_no") < trained, F.lit("validation"))
-             .otherwise(F.lit("test")))
-    return idx.withColumn("split", split).drop("__n")
+    idx = positional_index(windows, list(WINDOW_ORDER), [], "order_no", size_col="__n")
+    return idx.withColumn("split", _part(F.col("order_no"), F.col("__n"), train_share, validation_share)) \
+        .drop("__n")
+
+
+def split_windows(windows: DataFrame, train_share: float = 0.8, validation_share: float = 0.1) -> DataFrame:
+    """``windows`` with the ``split`` that ``ordered_split`` gives them, but no number.
+
+    Only the keys are sorted, to find the last one of each part. The windows
+    themselves are written once and compared with these, without another shuffle.
+    """
+    shared_dir(windows.sparkSession)
+    windows = windows.checkpoint()
+    key = F.struct(*WINDOW_ORDER)
+    last = {r["split"]: r["last"] for r in ordered_split(
+        windows.select(*WINDOW_ORDER), train_share, validation_share)
+        .groupBy("split").agg(F.max(key).alias("last")).collect()}
+    split = F.lit("test")
+    for name in ("validation", "train"):
+        if name in last:
+            bound = F.struct(*[F.lit(last[name][c]).cast(windows.schema[c].dataType).alias(c) for c in WINDOW_ORDER])
+            split = F.when(key <= bound, F.lit(name)).otherwise(split)
+    return windows.withColumn("split", split)
+
+
+def gap_split(windows: DataFrame, span: int = 30, train_share: float = 0.8, validation_share: float = 0.1
+              ) -> DataFrame:
+    """``ordered_split`` with a gap: no reading of a test window is in a window before the test part.
+
+    ``span`` is the number of readings in a window. An earlier window that reaches
+    the first test window of its station is in the ``gap``. The last share of the others
+    validates. Returns the window keys, ``order_no`` and ``split``.
+    """
+    split = ordered_split(windows.select(*WINDOW_ORDER), train_share).checkpoint()
+    # Within a station, windows are in the order of their starts.
+    tests = split.where("split = 'test'").groupBy(*STATION).agg(F.min("window_start").alias("__test_start"))
+    reached = (F.col("split") != "test") & (F.col("window_start") + span > F.col("__test_start"))
+    split = join_lookup(split, tests, list(STATION)) \
+        .withColumn("split", F.when(reached, F.lit("gap")).otherwise(F.col("split"))) \
+        .select(*STATION, "window_start", "order_no", "split").checkpoint()
+    free = positional_index(split.where("split NOT IN ('gap', 'test')"), ["order_no"], [], "__place", "__n")
+    free = free.withColumn("split", F.when(
+        F.col("__place") < floor_share(F.col("__n"), 1.0 - validation_share), "train").otherwise("validation"))
+    return split.where("split IN ('gap', 'test')").unionByName(free.drop("__place", "__n"))

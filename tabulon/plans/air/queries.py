@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from tabulon.functions.temporal import ISO_TIME_PATTERN, SLASH_TIME_PATTERN
 from tabulon.operators.clustering import dbscan
 from tabulon.operators.encoding import standardize_columns
+from tabulon.operators.ordering import run_numbers
 from tabulon.plans.air.prepare import (
-    CLEAN_COLUMNS, STATION, clean_readings, exceedance, forecast_windows_of, ordered_split, parsed,
-    weather_index_expr,
+    CLEAN_COLUMNS, PM25_THRESHOLD, STATION, WINDOW_ORDER, clean_readings, corrected_readings, exceedance,
+    forecast_windows_of, gap_split, ordered_split, parsed, timed_readings, weather_index_expr,
 )
 from tabulon.session import run_dir
 from tabulon.sources.tables import read_table
@@ -58,21 +59,28 @@ def standardize_air_features(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def weather_index(spark: SparkSession, base_dir: str) -> DataFrame:
     """Adverse-weather index of every clean reading (NULL when an input or a range is missing)."""
-    clean = _clean(spark, base_dir)
-    return clean.select("reading_id", weather_index_expr(clean).alias("weather_index"))
+    index = weather_index_expr(timed_readings(read_table(spark, base_dir, TABLE)))
+    return _clean(spark, base_dir).select("reading_id", index.alias("weather_index"))
+
+
+def latest_readings(clean: DataFrame, last: int = 24) -> DataFrame:
+    """The last ``last`` readings with PM2.5 of each station, numbered from the newest in ``__rn``.
+
+    Spark runs a ranked window with a limit as a limit per station and task
+    before the shuffle, so a station's rows never all meet in one task.
+    """
+    newest_first = Window.partitionBy(*STATION).orderBy(F.desc("ts"), F.desc("reading_id"))
+    return clean.where(F.col("pm25").isNotNull()) \
+        .withColumn("__rn", F.row_number().over(newest_first)).where(F.col("__rn") <= last)
 
 
 def trend_table(clean: DataFrame, last: int = 24) -> DataFrame:
     """Per station with any reading: readings with PM2.5, and the slope of its last ``last`` values.
 
-    The last readings come from a ranked window with a limit, which Spark runs
-    as a per-partition group limit before the shuffle, so a station's rows
-    never all meet in one task. The slope is regressed on positions 0..last-1.
+    The slope is regressed on positions 0..last-1.
     """
-    vals = clean.where(F.col("pm25").isNotNull())
     counts = clean.groupBy(*STATION).agg(F.count("pm25").alias("readings"))
-    newest_first = Window.partitionBy(*STATION).orderBy(F.desc("ts"), F.desc("reading_id"))
-    tail = vals.withColumn("__rn", F.row_number().over(newest_first)).where(F.col("__rn") <= last)
+    tail = latest_readings(clean, last)
     slopes = tail.groupBy(*STATION).agg(
         F.count(F.lit(1)).alias("__n"),
         F.regr_slope(F.col("pm25"), (F.lit(last) - F.col("__rn")).cast("double")).alias("__slope"))
@@ -89,7 +97,8 @@ def station_pollution_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 def station_risk_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per station: readings, mean PM2.5, exceedance share, risk, trend and mean weather index."""
     clean = _clean(spark, base_dir)
-    scored = clean.withColumn("weather_index", weather_index_expr(clean))
+    index = weather_index_expr(timed_readings(read_table(spark, base_dir, TABLE)))
+    scored = clean.withColumn("weather_index", index)
     per_station = scored.groupBy(*STATION).agg(
         F.count(F.lit(1)).alias("readings"), F.avg("pm25").alias("mean_pm25"),
         F.avg(exceedance()).alias("exceed_share"),
@@ -108,7 +117,7 @@ def forecast_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_split(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each forecast window's order number and its train, validation or test part."""
-    split = ordered_split(forecast_windows_of(_clean(spark, base_dir)))
+    split = ordered_split(forecast_windows_of(_clean(spark, base_dir)).select(*WINDOW_ORDER))
     return split.select(*STATION, "window_start", "order_no", "split")
 
 
@@ -178,8 +187,28 @@ def air_quarantine_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def air_corrected_readings(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish one reading per station and time: corrected re-sends replace earlier versions whole."""
     path = f"{run_dir(spark, 'air_corrected_readings')}/readings"
-    fields = ["reading_id", "pm25", "temperature", "humidity", "wind_speed"]
-    latest = _clean(spark, base_dir).groupBy(*STATION, "ts").agg(
-        F.max_by(F.struct(*fields), "reading_id").alias("last"), F.count(F.lit(1)).alias("versions"))
-    latest.select(*STATION, "ts", "last.*", "versions").write.parquet(path)
+    corrected_readings(_clean(spark, base_dir)).write.parquet(path)
     return spark.read.parquet(path)
+
+
+def episodes(readings: DataFrame, threshold: float = PM25_THRESHOLD) -> DataFrame:
+    """Every longest run of consecutive readings of a station above ``threshold``.
+
+    ``readings`` has one row per station and time. Readings without PM2.5 are skipped:
+    they neither end a run nor count.
+    """
+    known = readings.where("pm25 IS NOT NULL").select(*STATION, "ts", "pm25")
+    above = F.col("pm25") > threshold
+    return run_numbers(known, ~above, ["ts"], STATION).where(above).groupBy(*STATION, "run").agg(
+        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"), F.count(F.lit(1)).alias("readings"),
+        F.max("pm25").alias("peak_pm25"), F.avg("pm25").alias("mean_pm25")).drop("run")
+
+
+def pollution_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every unbroken stretch of PM2.5 above 50 at a station: start, end, length, peak and mean."""
+    return episodes(corrected_readings(_clean(spark, base_dir)))
+
+
+def forecast_gap_split(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The split of ``forecast_split`` with a gap before the test part, so that no tested reading is trained on."""
+    return gap_split(forecast_windows_of(_clean(spark, base_dir)))
