@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabulon.functions.numeric import nan_to_null
 from tabulon.functions.text import collapse_title, deck_letter, extract_title
+from tabulon.operators.lookup import join_lookup
 from tabulon.operators.quantiles import exact_quantiles
 from tabulon.sources.tables import read_table
 
@@ -57,7 +58,7 @@ def with_features(df: DataFrame, fare_col: str = "fare") -> DataFrame:
     })
     return out.withColumns({
         "is_alone": (F.col("family_size") == 1).cast("int"),
-        "fare_per_person": F.col(fare_col) / F.col("family_size"),
+        "fare_per_person": F.try_divide(F.col(fare_col), F.col("family_size")),
     })
 
 
@@ -82,11 +83,10 @@ def fill_from_group_median(df: DataFrame, stats_source: DataFrame, value_col: st
                            ) -> DataFrame:
     """Fill missing ``value_col`` with its group's median over ``stats_source``.
 
-    The medians table has one row per group; adaptive execution broadcasts it
-    when its measured size is small and sort-merges otherwise.
+    The medians table has one row per group, so ``df`` is not shuffled for it.
     """
     med = class_medians(stats_source, value_col, group_col, "__median")
-    joined = df.join(med, group_col, "left")
+    joined = join_lookup(df, med, [group_col])
     updates = {value_col: F.coalesce(F.col(value_col), F.col("__median"))}
     if flag_col:
         updates[flag_col] = F.col(value_col).isNull() & F.col("__median").isNotNull()

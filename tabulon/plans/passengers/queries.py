@@ -140,7 +140,7 @@ def passenger_model_ready(spark: SparkSession, base_dir: str) -> DataFrame:
 def fare_welch_ttest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Welch's t-test of fare per person, survivors against the other labelled passengers."""
     train, _ = read_passengers(spark, base_dir)
-    vals = train.withColumn("value", nan_to_null(F.col("fare")) / family_size()) \
+    vals = train.withColumn("value", F.try_divide(nan_to_null(F.col("fare")), family_size())) \
         .where(F.col("value").isNotNull())
     return welch_t_test(vals, "value", F.col("survived") == 1, F.col("survived") == 0)
 
@@ -150,7 +150,7 @@ def fare_box_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     train, test = read_passengers(spark, base_dir)
     people = all_passengers(spark, base_dir)
     filled = fill_from_group_median(train, people, "fare", "pclass", None)
-    vals = filled.withColumn("value", F.col("fare") / family_size())
+    vals = filled.withColumn("value", F.try_divide(F.col("fare"), family_size()))
     out = box_stats(vals, "value", ["pclass", "survived"])
     return out.select("pclass", "survived", "n", "q1", "median", "q3", "lower_whisker",
                       "upper_whisker", "outliers")

@@ -53,7 +53,7 @@ def traffic_congestion_job(spark: SparkSession, base_dir: str, out_dir: str | No
     feature_table(raw, clean).drop("__x_cell", "__y_cell").write.mode("overwrite").parquet(f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
 
-    labels, centers, params = modeling.kmeans_labels(spark, base_dir)
+    labels, centers, params = modeling.kmeans_labels(feats)
     labels.write.mode("overwrite").parquet(f"{out}/clusters")
     labels = spark.read.parquet(f"{out}/clusters")
     modeling.centers_in_original_units(centers, params, spark).write.mode("overwrite") \
@@ -81,9 +81,7 @@ def traffic_congestion_job(spark: SparkSession, base_dir: str, out_dir: str | No
 
     severity_grid_pivot(spark, base_dir).write.mode("overwrite").parquet(f"{out}/severity_grid")
     hot_congestion_cells(spark, base_dir).write.mode("overwrite").parquet(f"{out}/hot_cells")
-    # The label column is required by the fitted pipeline's indexer; its value is unused.
-    scenarios = scenario_table(clean).withColumn("traffic_density", F.lit("Low"))
-    model.transform(scenarios).select(
+    modeling.predict_density(model, scenario_table(clean)).select(
         "scenario", "x_coord", "y_coord", "hour", "weekday", "rush_hour", "large_share",
         "vehicle_type", "predicted").write.mode("overwrite").parquet(f"{out}/scenarios")
     hourly_congestion_profile(spark, base_dir).write.mode("overwrite").parquet(f"{out}/hourly_profile")

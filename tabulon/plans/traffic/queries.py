@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabulon.functions.fractions import ceil_share
+from tabulon.operators.lookup import join_lookup
 from tabulon.operators.ordering import positional_index, top_rows
 from tabulon.operators.profile import describe
 from tabulon.operators.quantiles import approx_quantiles, exact_quantiles_wide
@@ -74,13 +75,12 @@ def feature_table(raw: DataFrame, clean: DataFrame) -> DataFrame:
     """Clean rows with time, rush-hour, grid-cell and large-vehicle-share features.
 
     The share is aggregated per (cell, hour) (partial aggregation absorbs hot
-    cells) and joined back; the aggregate is small, so adaptive execution
-    broadcasts it when its measured size allows and sort-merges otherwise.
+    cells) and joined back without moving the observations.
     """
     feats = with_cells(with_time_features(clean))
     keys = ["__x_cell", "__y_cell", "hour"]
     share = feats.groupBy(*keys).agg(F.avg(is_large()).alias("large_share"))
-    return feats.join(share, keys, "left")
+    return join_lookup(feats, share, keys)
 
 
 def traffic_features(spark: SparkSession, base_dir: str) -> DataFrame:

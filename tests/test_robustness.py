@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tabulon.functions.temporal import parse_reading_time
-from tabulon.models.kmeans import _lloyd_step, _seed_centres
+from tabulon.models import kmeans
 from tabulon.operators.clustering import dbscan
 from tabulon.operators.quantiles import exact_quantiles
 from tabulon.plans.air import jobs as air_jobs
@@ -39,16 +39,30 @@ def test_quantiles_with_one_value_in_most_rows(spark):
     assert [r["value"] for r in exact_quantiles(df, "v", [0.5]).collect()] == [5.0]
 
 
-def test_first_centres_come_from_the_whole_partition(spark):
-    rows = spark.range(0, 60000, 1, 1).select(F.col("id").cast("double").alias("x"))
-    centres = _seed_centres(rows, ["x"], 1, range(40))
-    assert len({int(c[0][0] // 10000) for c in centres}) == 6
+def test_centres_come_from_the_whole_partition(spark):
+    # One partition in order: its first batches hold only the first groups.
+    rows = spark.range(0, 60000, 1, 1).select((F.floor(F.col("id") / 10000) * 100 + F.rand(1)).alias("x"))
+    centres, labelled, _ = kmeans.fit_kmeans(rows.checkpoint(), ["x"], 6)
+    assert sorted(int(c // 100) for c in centres[:, 0]) == [0, 1, 2, 3, 4, 5]
+    assert {r["count"] for r in labelled.groupBy("cluster").count().collect()} == {10000}
 
 
 def test_an_empty_cluster_takes_the_farthest_row(spark):
     rows = spark.createDataFrame([(0.0,), (1.0,), (9.0,)], "x double")
-    new, _ = _lloyd_step(rows, ["x"], [np.array([[0.5], [500.0]])])
-    assert new[0][1] == [9.0]
+    centres, labelled = kmeans.refine(rows, np.array([[0.5], [500.0]]), ["x"])
+    assert centres.tolist() == [[0.5], [9.0]]
+    same = spark.createDataFrame([(2.0,)] * 5, "x double")
+    assert kmeans.fit_kmeans(same, ["x"], 3)[2] == 0
+
+
+def test_clusters_are_a_fixed_point_when_most_rows_stay_out_of_sight(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "OPEN_ROWS", 200)
+    points = np.random.default_rng(8).normal(size=(20000, 2))
+    rows = spark.createDataFrame(points.tolist(), "a double, b double").repartition(4).checkpoint()
+    centres, _ = kmeans.refine(rows, points[:4], ["a", "b"])
+    labels = kmeans._distances(points, centres).argmin(1)
+    means = np.array([points[labels == j].mean(0) for j in range(4)])
+    assert np.abs(means - centres).max() < 1e-9
 
 
 def test_a_final_newline_is_no_reading_time(spark):
