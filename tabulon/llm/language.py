@@ -23,7 +23,6 @@ ROWS_PER_LANGUAGE, LONGEST_TEXT = 400, 40_000
 #: What a text without letters is given.
 UNDETERMINED = "und"
 _BUCKETS = 2048
-_LETTER = re.compile(r"[^\W\d_]")
 _CHUNK = 1 << 20
 
 
@@ -100,7 +99,7 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float, bool]:
         """The language, its score and whether another codeword is about as near."""
-        if not text or not self.languages or not _LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         bits = ngram_profile(text) @ self.weights[:-1] + self.weights[-1]
         loss = np.logaddexp(0, -self.codes * bits) @ self.reliability

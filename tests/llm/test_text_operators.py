@@ -291,10 +291,10 @@ def test_language_is_learned_from_labelled_text(spark, empty):
     train = spark.createDataFrame([(i, text(lang, 40), lang) for i, lang in enumerate(list(syllables) * 20)]
                                   + [(90, None, "aa"), (91, "x", None)], "doc_id long, text string, lang string")
     model = language.train_languages(train)
-    rows = [(i, text(lang, 5)) for i, lang in enumerate(syllables)] + [(7, None), (8, "12 !"), (9, "")]
+    rows = [(i, text(lang, 5)) for i, lang in enumerate(syllables)] + [(7, None), (8, "12 !"), (9, ""), (10, "² ½ Ⅷ")]
     got = {r["doc_id"]: (r["lang_pred"], r["score"]) for r in language.predict_languages(
         spark.createDataFrame(rows, "doc_id long, text string"), model).collect()}
-    assert [got[i][0] for i in range(3)] == list(syllables) and all(got[i] == ("und", 0.0) for i in (7, 8, 9))
+    assert [got[i][0] for i in range(3)] == list(syllables) and all(got[i] == ("und", 0.0) for i in (7, 8, 9, 10))
     assert language.train_languages(train.where("false")).predict("words")[0] == "und"
 
 
