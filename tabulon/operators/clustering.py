@@ -9,6 +9,8 @@ cell are within eps of each other:
   count neighbours exactly;
 * clusters are connected components of the graph whose nodes are cells with
   core points and whose edges join cells having two core points within eps.
+  Nearby crowded cells are compared by the boxes around their points, halved
+  until it is clear whether such a pair exists.
 
 A cell's node id is its smallest core id, so a component's label is the
 smallest core id of the cluster, which fixes the cluster numbering.
@@ -27,6 +29,12 @@ from tabulon.operators.graph import connected_components
 from tabulon.operators.ordering import positional_index
 
 
+#: Boxes are halved until a pair of them needs at most this many comparisons of points.
+COMPARISONS = 1_000_000
+#: Boxes halved this often are as narrow as the precision of their coordinates.
+HALVINGS = 48
+
+
 def _neighbour_offsets(dims: int, side: float, eps: float) -> list[tuple[int, ...]]:
     """Cell offsets whose cells can hold a point within eps of a point in cell 0."""
     reach = math.ceil(eps / side)
@@ -46,8 +54,79 @@ def _sq_dist(a: Sequence[Column], b: Sequence[Column]) -> Column:
     return out
 
 
+def _boxes(points: DataFrame, coords: Sequence[str], halvings: int, side: float) -> tuple[DataFrame, DataFrame]:
+    """``points`` with their ``place`` in cells halved so many times, and the box around those of each node and place."""
+    place = F.array(*[F.floor(F.col(c) / F.lit(side) * F.lit(2.0 ** halvings)).cast("long") for c in coords])
+    placed = points.select("__node", F.array(*coords).alias("at"), place.alias("place"))
+    boxes = placed.groupBy("__node", "place").agg(
+        F.count(F.lit(1)).alias("n"), F.min("at").alias("first"), F.max("at").alias("last"),
+        *[f(F.col("at")[i]).alias(f"{f.__name__}{i}") for i in range(len(coords)) for f in (F.min, F.max)])
+    return placed, boxes
+
+
+def _linked_cells(core: DataFrame, coords: Sequence[str], offsets: Sequence[tuple[int, ...]], side: float,
+                  eps: float, comparisons: int) -> DataFrame:
+    """``src, dst``: the nodes of nearby cells of which two core points are within ``eps``.
+
+    The points of two cells are not compared all with all. Two boxes link their
+    cells if an outermost point of one is within ``eps`` of such a point of the
+    other, and are dropped if they are further apart than ``eps``. What remains is
+    compared point by point where few points are left, and halved elsewhere.
+    """
+    dims = range(len(coords))
+    limit = F.lit(eps * eps)
+
+    def within(a: Column, b: Column) -> Column:
+        return _sq_dist([a[i] for i in dims], [b[i] for i in dims]) <= limit
+
+    def named(boxes: DataFrame, side_name: str) -> DataFrame:
+        return boxes.select(F.struct("*").alias(side_name))
+
+    placed, boxes = _boxes(core, coords, 0, side)
+    boxes = boxes.checkpoint()
+    # Each pair of nearby cells once.
+    ahead = F.array(*[F.array(*[F.lit(x).cast("long") for x in o]) for o in offsets if o > (0,) * len(coords)])
+    pairs = named(boxes, "a").withColumn("ahead", F.explode(ahead)) \
+        .withColumn("place", F.zip_with("a.place", "ahead", lambda x, y: x + y)) \
+        .join(named(boxes, "b").withColumn("place", F.col("b.place")), "place").select("a", "b")
+    found = None
+    for halvings in range(1, HALVINGS + 2):
+        gaps = [F.greatest(F.col(f"a.min{i}") - F.col(f"b.max{i}"), F.col(f"b.min{i}") - F.col(f"a.max{i}"), F.lit(0.0))
+                for i in dims]
+        # A little more than eps, so that rounding drops no pair.
+        pairs = pairs.where(sum((g * g for g in gaps), F.lit(0.0)) <= limit * (1 + 1e-9)).select(
+            F.col("a.__node").alias("src"), F.col("b.__node").alias("dst"),
+            F.col("a.place").alias("a_place"), F.col("b.place").alias("b_place"),
+            ((F.col("a.n") * F.col("b.n") <= comparisons) | F.lit(halvings > HALVINGS)).alias("few"),
+            (within(F.col("a.first"), F.col("b.first")) | within(F.col("a.first"), F.col("b.last"))
+             | within(F.col("a.last"), F.col("b.first")) | within(F.col("a.last"), F.col("b.last"))).alias("linked")) \
+            .checkpoint()
+        links = pairs.where("linked").select("src", "dst").distinct()
+        unclear = pairs.join(links, ["src", "dst"], "left_anti")
+        compared = unclear.where("few") \
+            .join(placed.toDF("src", "a_at", "a_place"), ["src", "a_place"]) \
+            .join(placed.toDF("dst", "b_at", "b_place"), ["dst", "b_place"]) \
+            .where(within(F.col("a_at"), F.col("b_at"))).select("src", "dst").distinct()
+        links = links.unionByName(compared).checkpoint()
+        found = links if found is None else found.unionByName(links)
+        crowded = unclear.where("NOT few").join(links, ["src", "dst"], "left_anti").checkpoint()
+        if crowded.isEmpty():
+            return found
+        # Only cells that are still unclear are halved again.
+        open_nodes = crowded.select(F.explode(F.array("src", "dst")).alias("__node")).distinct()
+        placed, boxes = _boxes(core.join(open_nodes, "__node", "left_semi"), coords, halvings, side)
+        halves = boxes.withColumn("within", F.transform("place", lambda x: F.shiftright(x, 1))).checkpoint()
+        pairs = crowded.select("src", "dst", "a_place", "b_place") \
+            .join(halves.select(F.col("__node").alias("src"), F.col("within").alias("a_place"),
+                                F.struct(*boxes.columns).alias("a")), ["src", "a_place"]) \
+            .join(halves.select(F.col("__node").alias("dst"), F.col("within").alias("b_place"),
+                                F.struct(*boxes.columns).alias("b")), ["dst", "b_place"]).select("a", "b")
+    return found
+
+
 def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
-           min_points: int, cluster_col: str = "cluster", core_col: str = "is_core") -> DataFrame:
+           min_points: int, cluster_col: str = "cluster", core_col: str = "is_core",
+           comparisons: int = COMPARISONS) -> DataFrame:
     """Label each row with its DBSCAN cluster (0, 1, ... by smallest core id; -1 noise).
 
     A row is core when at least ``min_points`` rows (itself included) lie
@@ -57,7 +136,9 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
 
     Rows with identical coordinates get identical answers, so the work runs on
     distinct points weighted by their multiplicity: a hot spot of repeated
-    readings costs one point, not a quadratic number of pairs.
+    readings costs one point, not a quadratic number of pairs. ``comparisons``
+    bounds the pairs of points compared between two parts of cells; it does not
+    change the result.
     """
     feats = list(feature_cols)
     d = len(feats)
@@ -105,27 +186,7 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
     node_of_cell = core.groupBy(*cells).agg(F.min("__pt").alias("__node"))
     core_nodes = core.join(node_of_cell, cells)
 
-    # Edges between nearby cells: some pair of their core points within eps.
-    half = [o for o in offsets if o > tuple([0] * d)]
-    half_arr = F.array(*[F.struct(*[F.lit(o[i]).alias(f"__o{i}") for i in range(d)]) for o in half])
-    a_side = core_nodes.select(
-        F.col("__node").alias("__na"), *[F.col(f).alias(f"__a{f}") for f in fcols],
-        *[F.col(c).alias(f"__ac{i}") for i, c in enumerate(cells)], F.explode(half_arr).alias("__o"))
-    a_side = a_side.select("*", *[(F.col(f"__ac{i}") + F.col("__o")[f"__o{i}"]).alias(cells[i])
-                                  for i in range(d)])
-    # Drop (point, offset) combinations whose target cell box is beyond eps of the point.
-    box_gap = None
-    for i in range(d):
-        lo = F.col(cells[i]) * F.lit(side)
-        hi = lo + F.lit(side)
-        g = F.greatest(lo - F.col(f"__a{fcols[i]}"), F.col(f"__a{fcols[i]}") - hi, F.lit(0.0))
-        box_gap = g * g if box_gap is None else box_gap + g * g
-    a_side = a_side.where(box_gap <= F.lit(eps2)).drop("__o")
-    b_side = core_nodes.select(F.col("__node").alias("__nb"), *fcols, *cells)
-    edges = a_side.join(b_side, cells).where(
-        _sq_dist([F.col(f"__a{f}") for f in fcols], [F.col(f) for f in fcols]) <= F.lit(eps2)
-    ).select(F.col("__na").alias("src"), F.col("__nb").alias("dst")).distinct()
-
+    edges = _linked_cells(core_nodes, fcols, offsets, side, eps, comparisons)
     comps = connected_components(edges.select("src", "dst").union(
         node_of_cell.select("__node", "__node")))
     # Clusters numbered 0, 1, ... in order of their smallest core id (the component label).

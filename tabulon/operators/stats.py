@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.functions.distributions import t_test_p_value
+from tabulon.operators.lookup import join_lookup
 from tabulon.operators.quantiles import exact_quantiles_wide
 
 
@@ -64,32 +65,35 @@ def box_stats(df: DataFrame, value_col: str, group_by: Sequence[str]) -> DataFra
 
 def kernel_density_curves(df: DataFrame, value_col: str, group_col: str, points: int = 200,
                           grid_col: str = "point", at_col: str = "at",
-                          density_col: str = "density") -> DataFrame:
+                          density_col: str = "density", bins_per_bandwidth: int = 512) -> DataFrame:
     """Gaussian kernel density per group on ``points`` evenly spaced positions.
 
     Bandwidth h = s * n^(-1/5) (Scott's rule in one dimension) with s the sample
     standard deviation; positions run from min - 3h to max + 3h inclusive.
-    Values are first counted per (group, value), so the kernel sum is over
-    distinct values weighted by their count. Groups with fewer than 2 values or
-    s = 0 give no rows.
+    Values are first gathered in bins of h / ``bins_per_bandwidth``, each kept as
+    its count, mean and variance, so the kernel sum is over bins, however many
+    different values there are. With the default width this moves a density by less
+    than 1e-9 / h. Groups with fewer than 2 values or s = 0 give no rows.
     """
-    vals = df.where(F.col(value_col).isNotNull()).select(group_col, F.col(value_col).alias("__v"))
-    weighted = vals.groupBy(group_col, "__v").agg(F.count(F.lit(1)).alias("__w"))
+    vals = df.where(F.col(value_col).isNotNull()).select(group_col, F.col(value_col).cast("double").alias("__v"))
     stats = vals.groupBy(group_col).agg(
         F.count(F.lit(1)).alias("__n"), F.stddev_samp("__v").alias("__s"),
         F.min("__v").alias("__min"), F.max("__v").alias("__max"))
     stats = (stats.where((F.col("__n") >= 2) & (F.col("__s") > 0))
              .withColumn("__h", F.col("__s") * F.pow(F.col("__n").cast("double"), F.lit(-0.2))))
+    bin_no = F.floor((F.col("__v") - F.col("__min")) / F.col("__h") * bins_per_bandwidth)
+    bins = join_lookup(vals, stats, [group_col], "inner").groupBy(group_col, bin_no.alias("__bin")).agg(
+        F.count(F.lit(1)).alias("__w"), F.avg("__v").alias("__mean"), F.var_pop("__v").alias("__var"))
+
     lo = F.col("__min") - 3 * F.col("__h")
     hi = F.col("__max") + 3 * F.col("__h")
-    grid = stats.select(group_col, "__n", "__h", F.posexplode(F.sequence(
-        F.lit(0), F.lit(points - 1))).alias(grid_col, "__i"))
-    grid = (grid.join(stats.select(group_col, lo.alias("__lo"), hi.alias("__hi")), group_col)
-            .withColumn(at_col, F.col("__lo") + (F.col("__hi") - F.col("__lo"))
-                        * F.col(grid_col) / F.lit(points - 1))
-            .drop("__i", "__lo", "__hi"))
-    pairs = grid.join(weighted, group_col)
-    z = (F.col(at_col) - F.col("__v")) / F.col("__h")
+    grid = stats.select(group_col, "__n", "__h", lo.alias("__lo"), hi.alias("__hi"),
+                        F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias(grid_col))
+    grid = grid.withColumn(at_col, F.col("__lo") + (F.col("__hi") - F.col("__lo")) * F.col(grid_col)
+                           / F.lit(points - 1)).drop("__lo", "__hi")
+    z = (F.col(at_col) - F.col("__mean")) / F.col("__h")
+    # The second term is what the spread of a bin's values adds to the kernel at their mean.
+    spread = (z * z - 1) * F.col("__var") / (2 * F.col("__h") * F.col("__h"))
     norm = F.col("__n") * F.col("__h") * F.lit(math.sqrt(2 * math.pi))
-    return pairs.groupBy(group_col, grid_col, at_col).agg(
-        (F.sum(F.col("__w") * F.exp(-z * z / 2)) / F.first(norm)).alias(density_col))
+    return bins.join(grid, group_col).groupBy(group_col, grid_col, at_col).agg(
+        (F.sum(F.col("__w") * F.exp(-z * z / 2) * (1 + spread)) / F.first(norm)).alias(density_col))

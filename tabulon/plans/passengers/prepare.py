@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,6 +12,7 @@ from tabulon.functions.numeric import nan_to_null
 from tabulon.functions.text import collapse_title, deck_letter, extract_title
 from tabulon.operators.lookup import join_lookup
 from tabulon.operators.quantiles import exact_quantiles
+from tabulon.session import shared_dir
 from tabulon.sources.tables import read_table
 
 COLUMNS = ("passenger_id", "survived", "pclass", "name", "sex", "age", "sib_sp", "parch",
@@ -106,71 +107,66 @@ def fill_with_mode(df: DataFrame, stats_source: DataFrame, column: str,
 
 # ----------------------------------------------------- least-squares age model
 
-def title_levels(df: DataFrame, title: str = "title") -> list[str]:
-    """Distinct non-null titles sorted by code point (a small set of category levels)."""
-    rows = df.where(F.col(title).isNotNull()).select(title).distinct().orderBy(title).collect()
-    return [r[0] for r in rows]
-
-
-def age_design(levels: Sequence[str]) -> list[tuple[str, Column]]:
-    """Predictors of the age model; the first title level is the baseline."""
-    terms = [("pclass", F.col("pclass").cast("double")),
-             ("sib_sp", F.col("sib_sp").cast("double")),
-             ("parch", F.col("parch").cast("double")),
-             ("sex_male", (F.col("sex") == "male").cast("double"))]
-    for lev in list(levels)[1:]:
-        terms.append((f"title_{lev}", F.coalesce((F.col("title") == lev).cast("double"), F.lit(0.0))))
-    return terms
-
-
-def fit_least_squares(df: DataFrame, terms: Sequence[tuple[str, Column]], target: Column
-                      ) -> np.ndarray:
-    """Ordinary least squares with an intercept, from one aggregation pass.
-
-    Spark sums the cross products (X'X and X'y) over all rows; the small
-    system is solved on the driver with the pseudo-inverse, so collinear
-    predictors still give the minimum-norm solution and unique fitted values.
-    Returns [intercept, coefficients...].
+def age_predictors() -> dict[str, Column]:
+    """Predictors of age beside the title."""
+    return {
+        "pclass": F.col("pclass").cast("double"),
+        "sib_sp": F.col("sib_sp").cast("double"),
+        "parch": F.col("parch").cast("double"),
+        "sex_male": (F.col("sex") == "male").cast("double"),
+    }
+
+
+def fit_by_group(df: DataFrame, group: str, predictors: Mapping[str, Column], target: Column
+                 ) -> tuple[DataFrame, np.ndarray]:
+    """Ordinary least squares with a level of its own for each value of ``group``.
+
+    Returns the table ``group, level`` and the coefficients of ``predictors``. The
+    levels are eliminated first: sums of products within each group, added up, give
+    the coefficients, and a group's means then give its level. Any number of groups
+    therefore takes one aggregate per pair of predictors. Where predictors cannot be
+    told apart, the smallest coefficients are taken. Rows with a null in a predictor
+    or the target are left out.
     """
-    cols = [F.lit(1.0)] + [c for _, c in terms]
-    p = len(cols)
-    aggs = []
-    for i in range(p):
-        for j in range(i, p):
-            aggs.append(F.sum(cols[i] * cols[j]).alias(f"xx_{i}_{j}"))
-        aggs.append(F.sum(cols[i] * target).alias(f"xy_{i}"))
-    row = df.where(target.isNotNull()).agg(*aggs).first()
-    xtx = np.zeros((p, p))
-    xty = np.zeros(p)
-    for i in range(p):
-        xty[i] = row[f"xy_{i}"] or 0.0
-        for j in range(i, p):
-            xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
-    return np.linalg.pinv(xtx, rcond=1e-12, hermitian=True) @ xty
-
-
-def linear_prediction(beta: np.ndarray, terms: Sequence[tuple[str, Column]]) -> Column:
-    out = F.lit(float(beta[0]))
-    for b, (_, c) in zip(beta[1:], terms):
-        out = out + F.lit(float(b)) * c
-    return out
+    names = [*predictors, "__y"]
+    values = df.select(group, *[c.alias(n) for n, c in predictors.items()], target.cast("double").alias("__y")) \
+        .dropna(subset=names)
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    groups = values.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n"), *[F.avg(c).alias(f"mean{i}") for i, c in enumerate(names)],
+        *[(F.covar_pop(names[i], names[j]) * F.count(F.lit(1))).alias(f"within{i}_{j}") for i, j in pairs]).checkpoint()
+    sums = groups.agg(*[F.sum(f"within{i}_{j}") for i, j in pairs]).first()
+    products = np.zeros((len(names), len(names)))
+    for (i, j), value in zip(pairs, sums):
+        products[i, j] = products[j, i] = value or 0.0
+    slopes = np.linalg.pinv(products[:-1, :-1], rcond=1e-12, hermitian=True) @ products[:-1, -1]
+    level = F.col(f"mean{len(slopes)}") - sum((F.lit(float(b)) * F.col(f"mean{i}") for i, b in enumerate(slopes)),
+                                              F.lit(0.0))
+    return groups.select(group, level.alias("level")), slopes
 
 
 def fill_age(df: DataFrame, flag_col: str | None = "age_imputed") -> DataFrame:
     """Fill missing ages with the least-squares prediction; known ages stay.
 
     ``df`` must carry ``title``. The model is fitted on rows of ``df`` with a
-    known age; title levels are those seen on such rows.
+    known age. Passengers without a title, or with one that no such row has, count
+    as having the alphabetically first.
     """
     df = df.withColumn("age", nan_to_null(F.col("age")))
+    shared_dir(df.sparkSession)
     known = df.where(F.col("age").isNotNull())
-    levels = title_levels(known)
-    terms = age_design(levels)
-    beta = fit_least_squares(known, terms, F.col("age"))
-    filled = F.coalesce(F.col("age"), linear_prediction(beta, terms))
+    first = known.agg(F.min("title")).first()[0]
+    levels, slopes = fit_by_group(known.withColumn("title", F.coalesce("title", F.lit(first).cast("string"))), "title",
+                                  age_predictors(), F.col("age"))
+    base = levels.where(F.col("title").eqNullSafe(F.lit(first).cast("string"))).select("level").first()
+    found = join_lookup(df, levels.withColumnRenamed("level", "__level"), ["title"])
+    predicted = F.coalesce("__level", F.lit(base and base[0]).cast("double"))
+    for slope, column in zip(slopes, age_predictors().values()):
+        predicted = predicted + F.lit(float(slope)) * column
+    updates = {"age": F.coalesce("age", predicted)}
     if flag_col:
-        return df.withColumns({flag_col: F.col("age").isNull(), "age": filled})
-    return df.withColumn("age", filled)
+        updates[flag_col] = F.col("age").isNull()
+    return found.withColumns(updates).drop("__level")
 
 
 def model_ready(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,9 @@ from tabulon.operators.clustering import dbscan
 from tabulon.operators.graph import connected_components
 
 
-def _run(spark, ids, X, eps, min_points):
+def _run(spark, ids, X, eps, min_points, **options):
     pdf = pd.DataFrame({"id": ids, "a": X[:, 0], "b": X[:, 1], "c": X[:, 2]})
-    out = dbscan(spark.createDataFrame(pdf), "id", ["a", "b", "c"], eps, min_points).collect()
+    out = dbscan(spark.createDataFrame(pdf), "id", ["a", "b", "c"], eps, min_points, **options).collect()
     return {r["id"]: (r["cluster"], r["is_core"]) for r in out}
 
 
@@ -47,6 +47,29 @@ def test_random_blobs_match_brute_force(spark):
     assert got == dbscan_brute(ids, X, 0.3, 5)
 
 
+def test_crowded_cells_are_halved_until_it_is_clear_which_touch(spark):
+    rng = np.random.default_rng(3)
+    # Slabs of points: the second begins just within eps of the first, the third just beyond it from the second.
+    starts = [0.0, 0.17 + 0.2995, 0.17 * 2 + 0.2995 + 0.3005]
+    slabs = [np.column_stack([np.append(rng.uniform(0, 0.17, 248), [0, 0.17]) + x,
+                              np.append(rng.uniform(0, 0.17, 248), [0.1, 0.1]),
+                              np.append(rng.uniform(0, 0.17, 248), [0.1, 0.1])]) for x in starts]
+    X = np.vstack(slabs)
+    got = _run(spark, np.arange(len(X)), X, 0.3, 5, comparisons=20)
+    assert got == dbscan_brute(np.arange(len(X)), X, 0.3, 5)
+    assert {c for c, _ in got.values()} == {0, 1}
+
+
+def test_two_crowded_cells_need_no_comparison_of_all_points(spark):
+    rng = np.random.default_rng(4)
+    flat = np.zeros(60_000)
+    left, right = rng.uniform(0, 0.17, (60_000, 2)), rng.uniform(0, 0.17, (60_000, 2)) + [0.4705, 0]
+    X = np.vstack([np.column_stack([left, flat]), np.column_stack([right, flat])])
+    got = _run(spark, np.arange(len(X)), X, 0.3, 5)
+    assert {got[i] for i in range(60_000)} == {(0, True)}
+    assert {got[i] for i in range(60_000, 120_000)} == {(1, True)}
+
+
 def test_connected_components_chain_and_islands(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101)]
     nodes = list(range(41)) + [100, 101, 102, 200]

@@ -18,11 +18,12 @@ from tabulon.models.forecast import MultiStepForecaster, persistence_forecast
 from tabulon.models.kmeans import fit_kmeans
 from tabulon.operators.metrics import pooled_rmse
 from tabulon.operators.ordering import positional_index
+from tabulon.operators.stats import kernel_density_curves
 from tabulon.plans.air.prepare import sequence_windows
 from tabulon.plans.air.queries import cluster_risk, trend_table
 from tabulon.plans.passengers import queries as passengers
 from tabulon.plans.passengers.prepare import (
-    age_design, all_passengers, fill_from_group_median, title_col, title_levels,
+    age_predictors, all_passengers, fill_age, fill_from_group_median, title_col,
 )
 from tabulon.plans.traffic import queries as traffic
 
@@ -90,24 +91,55 @@ def test_group_median_fill_leaves_empty_groups_missing(spark):
     assert got == {1: (10.0, False), 2: (20.0, True), 3: (None, False), 4: (30.0, False)}
 
 
+def test_density_curves_of_continuous_values_equal_the_kernel_sum(spark):
+    rng = np.random.default_rng(5)
+    groups = {1: rng.normal(10, 2, 4000), 2: np.append(rng.uniform(0, 1, 3000), [40.0]), 3: np.array([4.0, 4.0])}
+    pdf = pd.DataFrame([(g, v) for g, values in groups.items() for v in values], columns=["g", "v"])
+    got = kernel_density_curves(spark.createDataFrame(pdf), "v", "g", points=50).toPandas().sort_values(["g", "point"])
+    assert set(got.g) == {1, 2}
+    for g, found in got.groupby("g"):
+        values = groups[g]
+        h = values.std(ddof=1) * len(values) ** -0.2
+        at = np.linspace(values.min() - 3 * h, values.max() + 3 * h, 50)
+        want = np.exp(-((at[:, None] - values) / h) ** 2 / 2).sum(1) / (len(values) * h * math.sqrt(2 * math.pi))
+        np.testing.assert_allclose(found["at"], at, rtol=1e-9)
+        np.testing.assert_allclose(found.density, want, atol=1e-9 / h)
+
+
 def test_age_fill_equals_numpy_least_squares(spark, sf001):
     got = {r["passenger_id"]: (r["age"], r["age_imputed"])
            for r in passengers.age_regression_imputation(spark, sf001).collect()}
     people = all_passengers(spark, sf001).withColumn("title", title_col())
-    levels = title_levels(people.where(F.col("age").isNotNull()))
-    terms = age_design(levels)
-    pdf = people.select("passenger_id", "age", *[c.alias(n) for n, c in terms]).toPandas()
-    known = pdf[pdf.age.notna()]
-    X = np.column_stack([np.ones(len(known)), known[[n for n, _ in terms]].to_numpy()])
-    beta, *_ = np.linalg.lstsq(X, known.age.to_numpy(), rcond=None)
-    missing = pdf[pdf.age.isna()]
-    Xm = np.column_stack([np.ones(len(missing)), missing[[n for n, _ in terms]].to_numpy()])
+    predictors = age_predictors()
+    pdf = people.select("passenger_id", "age", "title", *[c.alias(n) for n, c in predictors.items()]).toPandas()
+    isna = pdf.age.isna()
+    X = pdf[list(predictors)].assign(one=1.0)
+    for title in sorted(pdf.title[~isna].dropna().unique())[1:]:
+        X[title] = (pdf.title == title).astype(float)
+    known, missing = pdf[~isna], pdf[isna]
+    beta, *_ = np.linalg.lstsq(X[~isna].to_numpy(), known.age.to_numpy(), rcond=None)
+    Xm = X[isna].to_numpy()
     for pid, pred in zip(missing.passenger_id, Xm @ beta):
         assert got[pid][1] is True and math.isclose(got[pid][0], pred, rel_tol=1e-7, abs_tol=1e-7)
     for pid, age in zip(known.passenger_id, known.age):
         assert got[pid] == (age, False)
 
 
+def test_age_model_takes_any_number_of_titles(spark):
+    # Made-up passengers: every title has a level of its own, and ages follow the model exactly.
+    people = spark.range(30_000).selectExpr(
+        "id AS passenger_id", "concat('T', lpad(id % 5000, 4, '0')) AS title", "int(id % 3 + 1) AS pclass",
+        "int(hash(id) % 4 + 4) AS sib_sp", "int(hash(id, 1) % 2 + 1) AS parch",
+        "if(hash(id, 2) % 2 = 0, 'male', 'female') AS sex")
+    exact = people.selectExpr(
+        "*", "double(int(substr(title, 2)) % 50 + 2 * pclass - 3 * sib_sp + parch + if(sex = 'male', 5, 0)) AS truth")
+    odd = spark.createDataFrame([(-1, None, 1, 0, 0, "male", 7.0), (-2, "Unseen", 1, 0, 0, "male", 7.0)],
+                                "passenger_id long, title string, pclass int, sib_sp int, parch int, sex string, truth double")
+    given = exact.unionByName(odd).withColumn("age", F.expr("if(passenger_id < 5000, NULL, truth)"))
+    wrong = fill_age(given).where("abs(age - truth) > 1e-6 OR age IS NULL OR age_imputed != (passenger_id < 5000)")
+    assert wrong.count() == 0
+
+
 def test_stratified_folds_are_balanced_and_partition_free(spark, sf001):
     folds = passengers.stratified_folds(spark, sf001).toPandas()
     train = spark.read.parquet(f"{sf001}/passenger_train.parquet").select("passenger_id", "survived")
