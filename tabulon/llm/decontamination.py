@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.llm.textmap import map_texts
-from tabulon.llm.wordhash import hash_words, shingle_hashes
+from tabulon.llm.wordhash import hash_words, mix, shingle_hashes
 
 #: Items are looked for in groups of about this many, each in one pass over the documents.
 ITEMS_AT_ONCE = 4000
@@ -36,12 +36,12 @@ def shingle_similarity(a: np.ndarray, b: np.ndarray) -> float:
 class ItemIndex:
     """The items of one group, by their rarest shingles."""
 
-    def __init__(self, items: list[tuple], min_similarity: float):
-        """``items``: pairs of id and text."""
+    def __init__(self, items: list[tuple], min_similarity: float, min_words: int = 1):
+        """``items``: pairs of id and text; those of fewer than ``min_words`` words are left out."""
         self.min_similarity = min_similarity
         words, edges = hash_words([text for _, text in items])
         runs = [words[a:b] for a, b in zip(edges, edges[1:])]
-        self.items = [(i, run) for (i, _), run in zip(items, runs) if len(run)]
+        self.items = [(i, run) for (i, _), run in zip(items, runs) if len(run) >= max(min_words, 1)]
         self.shingles = [shingle_hashes(run) for _, run in self.items]
         #: For each length of shingle, the indexed ones in order and the item of each.
         self.tables = {}
@@ -97,6 +97,11 @@ class ItemIndex:
         held = counts[np.minimum(starts + len(own), len(seen))] - counts[starts]
         enough = held >= self.min_similarity * len(own) - 1e-9
         starts, held = starts[enough], held[enough]
+        # Stretches of the same shingles, of which repetitive texts have many, are equally similar.
+        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(seen))])
+        content = sums[np.minimum(starts + len(own), len(seen))] - sums[starts]
+        differing = np.sort(np.unique(content, return_index=True)[1])
+        starts, held = starts[differing], held[differing]
         best = None
         for s in starts[np.argsort(-held, kind="stable")].tolist():
             alike = shingle_similarity(words[s:s + len(run)], run)
@@ -121,12 +126,13 @@ def _few_at_a_time(texts: list, chars: int = 300_000) -> Iterator[list]:
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8,
-                      items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
+                      items_at_once: int = ITEMS_AT_ONCE, min_words: int = 1) -> DataFrame:
     """``doc_id, item_id, start_word, similarity`` for every item found in a document.
 
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``; other
     columns are ignored. Null and empty texts match nothing. Items of few words
-    have too few shingles to lack one and must occur exactly. Items are handed to the tasks in groups of bounded
+    have too few shingles to lack one and must occur exactly; those of fewer than
+    ``min_words`` are not looked for. Items are handed to the tasks in groups of bounded
     size, so a benchmark of any length takes more passes, not more memory.
     Repeated rows on either side give repeated matches.
     """
@@ -135,7 +141,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     for g in range(groups):
         picked = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == g)
         index = ItemIndex([(r["item_id"], r["text"]) for r in picked.select("item_id", "text").collect()],
-                          min_similarity)
+                          min_similarity, min_words)
         shared = docs.sparkSession.sparkContext.broadcast(index)
         found = map_texts(
             docs, ["doc_id"], lambda texts, s=shared: {"found": pa.array(
@@ -147,8 +153,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, min_similarity: flo
     return out
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """``docs`` without the documents that hold a benchmark item, chosen by their text, whatever their id."""
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8,
+                      min_words: int = 5) -> DataFrame:
+    """``docs`` without the documents that hold a benchmark item, chosen by their text, whatever their id.
+
+    Items of fewer than ``min_words`` words, such as a bare "Yes", stand in many
+    documents that never saw the benchmark, and drop none. Documents without a text stay.
+    """
     keyed = docs.select(F.xxhash64("text").alias("doc_id"), "text")
-    found = benchmark_matches(keyed, benchmark, min_similarity).select(F.col("doc_id").alias("__key")).distinct()
+    found = benchmark_matches(keyed, benchmark, min_similarity, min_words=min_words) \
+        .select(F.col("doc_id").alias("__key")).distinct()
     return docs.join(found, F.xxhash64("text") == F.col("__key"), "left_anti")

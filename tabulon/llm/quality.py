@@ -110,7 +110,8 @@ def judge_documents(docs: DataFrame, limits: tuple = LIMITS) -> DataFrame:
 def clean_documents(docs: DataFrame, limits: tuple = LIMITS) -> DataFrame:
     """The kept documents with their failed lines taken out of ``text``.
 
-    All columns of ``docs`` are returned; only ``text`` changes.
+    All columns of ``docs`` are returned; only ``text`` changes. Null and empty
+    texts have too few words and are not kept.
     """
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,4 +1,4 @@
-"""Vectorised word hashes and SimHash fingerprints over many texts at once."""
+"""Vectorised hashes of words and runs of words over many texts at once."""
 
 from __future__ import annotations
 
@@ -15,9 +15,6 @@ _IN_WORD = np.array([chr(b).isalnum() or b >= 0x80 for b in range(256)])
 #: Characters of scripts that write no spaces between words (Thai, Lao, Burmese, Khmer, Japanese, Chinese).
 UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u3400-\u4dbf"
                       "\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
-#: A byte's eight bits, each in a byte of its own.
-_SPREAD = np.array([sum((b >> i & 1) << 8 * i for i in range(8)) for b in range(256)], np.uint64)
-_ONES = np.uint64(0x0101010101010101)
 
 
 @lru_cache(maxsize=2)
@@ -64,47 +61,6 @@ def hash_words(texts: list) -> tuple[np.ndarray, np.ndarray]:
     return mix(out), np.searchsorted(starts, begin)
 
 
-def bit_counts(hashes: np.ndarray) -> np.ndarray:
-    """Running counts of set bits: row ``i`` holds those of the first ``i`` hashes.
-
-    A row packs 64 counters of 8 bits into 8 words. Counters run over into each
-    other, but the difference of two rows at most 255 apart is exact.
-    """
-    counts = np.zeros((8, len(hashes) + 1), np.uint64)
-    parts = hashes.astype("<u8", copy=False).view(np.uint8).reshape(-1, 8)
-    for b in range(8):
-        np.cumsum(_SPREAD[parts[:, b]], out=counts[b, 1:])
-    return counts
-
-
-def majority(counts: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Fingerprints of the runs ``start:end`` of hashes: the bits set in more than half of each.
-
-    No run may be longer than 255.
-    """
-    bias = (127 - (end - start) // 2).astype(np.uint64) * _ONES
-    out = np.zeros(len(start), np.uint64)
-    for b in range(8):
-        over = (counts[b, end] - counts[b, start] + bias) >> np.uint64(7) & _ONES
-        out |= over * np.uint64(0x0102040810204080) >> np.uint64(56) << np.uint64(8 * b)
-    return out
-
-
-def run_fingerprints(hashes: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The fingerprint of each run of hashes between two ``edges``; runs may have any length."""
-    start, end = edges[:-1], edges[1:]
-    long = end - start > 255
-    out = majority(bit_counts(hashes), start, np.where(long, start, end))
-    for i in np.flatnonzero(long):
-        ones = np.zeros(64, np.int64)
-        for at in range(start[i], end[i], 1 << 16):
-            part = hashes[at:min(at + (1 << 16), end[i])].astype("<u8", copy=False)
-            ones += np.unpackbits(part.view(np.uint8).reshape(-1, 8), axis=1,
-                                  bitorder="little").sum(0, dtype=np.int64)
-        out[i] = np.packbits(2 * ones > end[i] - start[i], bitorder="little").view("<u8")[0]
-    return out
-
-
 def shingle_hashes(hashes: np.ndarray, size: int = 5) -> np.ndarray:
     """Hashes of all runs of ``size`` words; a shorter sequence is one shingle."""
     size = min(size, len(hashes))

@@ -277,6 +277,26 @@ def test_benchmark_items_are_found_with_as_many_changes_as_allowed():
         assert [[f["item_id"] for f in fs] for fs in found] == [[i] for i, _ in items]
 
 
+def test_short_benchmark_items_drop_no_documents(spark):
+    item = sentence(900, 12)
+    docs = spark.createDataFrame([(1, "Yes, they came."), (2, f"Well, {item}"), (3, None)], "doc_id long, text string")
+    bench = spark.createDataFrame([(1, "Yes"), (2, item)], "item_id long, text string")
+    assert {r["item_id"] for r in decontamination.benchmark_matches(docs, bench).collect()} == {1, 2}
+    assert {r["doc_id"] for r in decontamination.drop_contaminated(docs, bench).collect()} == {1, 3}
+
+
+def test_repetitive_texts_are_searched_at_few_places(monkeypatch):
+    words = sentence(901, 40).split()
+    # Made-up text: the item with a changed word, over and over.
+    changed = " ".join([*words[:39], "altered"])
+    index = decontamination.ItemIndex([(1, " ".join(words))], 0.8)
+    compared = []
+    similarity = decontamination.shingle_similarity
+    monkeypatch.setattr(decontamination, "shingle_similarity", lambda a, b: compared.append(1) or similarity(a, b))
+    assert [f["start_word"] for f in index.find([f"{changed} " * 2000])[0]] == [0]
+    assert len(compared) <= 81
+
+
 def test_short_and_unspaced_benchmark_items_are_found():
     items = [(1, "Who wrote it?"), (2, "日本で一番高い山は何ですか"), (3, "never there"), (4, None)]
     found = decontamination.ItemIndex(items, 0.8).find(["so who wrote it then", "問題:日本で一番高い山は何ですか。", "never", "who wrote"])
