@@ -246,6 +246,19 @@ def test_twins_are_found_in_a_crowd_of_unlike_lines(spark):
     assert found == {(i + len(ends), i) for i in range(len(ends))}
 
 
+def test_twins_are_found_where_a_crowd_shares_every_common_run(spark):
+    # Made-up lines: the last, long word differs in one letter between twins and wholly between others.
+    common = sentence(78, 14)
+    ends = [hashlib.sha256(b"%d" % i).hexdigest() for i in range(50)]
+    lines = [f"{common} {end}" for end in ends] + [f"{common} {end[:30]}x{end[31:]}" for end in ends]
+    want = {(j, i) for i, a in enumerate(lines) for j, b in enumerate(lines)
+            if i < j and fuzzy_lines.edit_distance(a, b) <= 0.1 * max(len(a), len(b))}
+    assert want == {(i + len(ends), i) for i in range(len(ends))}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    found = fuzzy_lines.repeated_lines(docs, min_similarity=0.9)
+    assert {(r["doc_id"], r["kept_doc_id"]) for r in found.collect()} == want
+
+
 def test_benchmark_items_are_found_wherever_they_stand(spark, empty):
     items = [(i, sentence(500 + i, n)) for i, n in enumerate([8, 20, 47, 90, 300])] + [(9, None), (10, "too short")]
     rows = [(i, f"{sentence(i, 25)}\n{text.upper()}. {sentence(i + 50, 25)}") for i, text in items[:5]]
