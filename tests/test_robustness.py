@@ -55,6 +55,16 @@ def test_an_empty_cluster_takes_the_farthest_row(spark):
     assert kmeans.fit_kmeans(same, ["x"], 3)[2] == 0
 
 
+def test_a_scan_returns_only_rows_within_reach(spark):
+    points = np.random.default_rng(9).uniform(size=(1000, 1))
+    rows = spark.createDataFrame(points.tolist(), "x double").repartition(3)
+    settled, near, margin = kmeans._scan(rows, ["x"], np.array([[0.25], [0.75]]), 0.1)
+    apart = np.abs(np.abs(points - 0.25) - np.abs(points - 0.75))
+    assert sorted(near[:, 0]) == sorted(points[apart < 0.1]) and margin == 0.1
+    assert settled[:, 0].sum() + len(near) == 1000
+    assert np.isclose(settled[:, 1].sum() + near.sum(), points.sum())
+
+
 def test_clusters_are_a_fixed_point_when_most_rows_stay_out_of_sight(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "OPEN_ROWS", 200)
     points = np.random.default_rng(8).normal(size=(20000, 2))
