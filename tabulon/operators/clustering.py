@@ -14,6 +14,9 @@ cell are within eps of each other:
 
 A cell's node id is its smallest core id, so a component's label is the
 smallest core id of the cluster, which fixes the cluster numbering.
+
+Cells are few however many points there are. What holds for a whole cell is looked
+up by cell, so the points of crowded cells stay where they are.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabulon.operators.graph import connected_components
+from tabulon.operators.lookup import join_lookup
 from tabulon.operators.ordering import positional_index
 
 
@@ -153,7 +157,7 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
         rows = rows.withColumn(cells[i], F.floor(F.col(fcols[i]) / F.lit(side)).cast("long"))
     # The last digits of a standardised value can differ between two evaluations, and both the
     # distinct points and the final join use these rows: they are computed once.
-    rows = rows.checkpoint(eager=True)
+    rows = rows.dropna(subset=cells).checkpoint(eager=True)
     # Distinct points, each with its multiplicity and smallest id.
     pts = rows.groupBy(*cells, *fcols).agg(F.count(F.lit(1)).alias("__w"), F.min("__id").alias("__pt")) \
         .checkpoint(eager=True)
@@ -161,30 +165,32 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
     offsets = _neighbour_offsets(d, side, eps)
     off_arr = F.array(*[F.struct(*[F.lit(o[i]).alias(f"__o{i}") for i in range(d)]) for o in offsets])
 
-    cell_sizes = pts.groupBy(*cells).agg(F.sum("__w").alias("__size"))
-    sized = pts.join(cell_sizes, cells)
-    sparse = sized.where(F.col("__size") < min_points).drop("__size")
+    cell_sizes = pts.groupBy(*cells).agg(F.sum("__w").alias("__size"), F.min("__pt").alias("__first"))
+    crowded = F.col("__size") >= min_points
+    sized = join_lookup(pts, cell_sizes, cells, "inner")
+    sparse = sized.where(~crowded)
 
-    # Pairs (point p of a sparse cell, point q within eps), q looked up in the nearby cells.
+    # Pairs (point p of a sparse cell, point q within eps), q looked up in the nearby cells. The points
+    # of a crowded cell are all core and in one cluster: its first one stands for them.
     probe = sparse.select(
         F.col("__pt").alias("__pid"), *[F.col(f).alias(f"__p{f}") for f in fcols],
         *[F.col(c).alias(f"__pc{i}") for i, c in enumerate(cells)], F.explode(off_arr).alias("__o"))
     probe = probe.select("*", *[(F.col(f"__pc{i}") + F.col("__o")[f"__o{i}"]).alias(cells[i])
                                 for i in range(d)]).drop("__o")
-    pairs = probe.join(pts, cells).where(
+    pairs = probe.join(sized, cells).where(
         _sq_dist([F.col(f"__p{f}") for f in fcols], [F.col(f) for f in fcols]) <= F.lit(eps2)
-    ).select("__pid", F.col("__pt").alias("__qid"), "__w").checkpoint(eager=True)
+    ).groupBy("__pid", F.when(crowded, F.col("__first")).otherwise(F.col("__pt")).alias("__qid")) \
+        .agg(F.sum("__w").alias("__w")).checkpoint(eager=True)
 
     sparse_core = pairs.groupBy("__pid").agg(F.sum("__w").alias("__k")) \
         .where(F.col("__k") >= min_points).select(F.col("__pid").alias("__pt"), F.lit(True).alias("__sc"))
-    flagged = sized.join(sparse_core, "__pt", "left") \
-        .withColumn("__core", (F.col("__size") >= min_points) | F.coalesce("__sc", F.lit(False))) \
-        .drop("__sc", "__size").checkpoint(eager=True)
+    flagged = join_lookup(sized, sparse_core, ["__pt"]) \
+        .withColumn("__core", crowded | F.coalesce("__sc", F.lit(False))).drop("__sc").checkpoint(eager=True)
     core = flagged.where("__core")
 
     # Graph nodes: cells holding core points, named by their smallest core id.
-    node_of_cell = core.groupBy(*cells).agg(F.min("__pt").alias("__node"))
-    core_nodes = core.join(node_of_cell, cells)
+    node_of_cell = core.groupBy(*cells).agg(F.min("__pt").alias("__node"), F.max("__size").alias("__size")).checkpoint()
+    core_nodes = join_lookup(core.drop("__size"), node_of_cell.drop("__size"), cells, "inner")
 
     edges = _linked_cells(core_nodes, fcols, offsets, side, eps, comparisons)
     comps = connected_components(edges.select("src", "dst").union(
@@ -194,18 +200,20 @@ def dbscan(df: DataFrame, id_col: str, feature_cols: Sequence[str], eps: float,
                                 "__cluster")
     node_cluster = comps.join(numbered, "component").select(
         F.col("node").alias("__node"), F.col("__cluster").cast("int").alias("__cluster"))
-    core_cluster = core_nodes.join(node_cluster, "__node").select("__pt", "__cluster")
+    cell_cluster = node_of_cell.join(node_cluster, "__node").drop("__node").checkpoint()
 
     # Border points: not core, within eps of a core point; lowest cluster number wins.
-    border = pairs.join(core_cluster.withColumnRenamed("__pt", "__qid"), "__qid") \
-        .groupBy("__pid").agg(F.min("__cluster").alias("__bcluster")) \
-        .withColumnRenamed("__pid", "__pt")
-    labelled = flagged.select("__pt", *cells, *fcols, "__core") \
-        .join(core_cluster, "__pt", "left").join(border, "__pt", "left")
+    sparse_points = join_lookup(flagged.where(~crowded), cell_cluster.drop("__size"), cells)
+    core_cluster = sparse_points.where("__core").select(F.col("__pt").alias("__qid"), "__cluster").unionByName(
+        join_lookup(cell_sizes.where(crowded), cell_cluster.drop("__size"), cells, "inner")
+        .select(F.col("__first").alias("__qid"), "__cluster"))
+    border = pairs.join(core_cluster, "__qid").groupBy("__pid").agg(F.min("__cluster").alias("__bcluster"))
     cluster = F.when(F.col("__core"), F.col("__cluster")) \
         .otherwise(F.coalesce(F.col("__bcluster"), F.lit(-1)))
-    per_point = labelled.select(*cells, *fcols, cluster.cast("int").alias("__label"), "__core")
-    # Every row takes the answer of its distinct point.
-    out = rows.join(per_point, [*cells, *fcols])
-    return out.select(F.col("__id").alias(id_col), F.col("__label").alias(cluster_col),
-                      F.col("__core").alias(core_col))
+    per_point = join_lookup(sparse_points, border.withColumnRenamed("__pid", "__pt"), ["__pt"]) \
+        .select(*cells, *fcols, cluster.cast("int").alias("__label"), "__core")
+    # Every row takes the answer of its crowded cell, or of its distinct point.
+    of_cell = cell_cluster.where(crowded).drop("__size").withColumnRenamed("__cluster", "__whole")
+    out = join_lookup(join_lookup(rows, of_cell, cells), per_point, [*cells, *fcols])
+    return out.select(F.col("__id").alias(id_col), F.coalesce("__whole", "__label").alias(cluster_col),
+                      (F.col("__whole").isNotNull() | F.col("__core")).alias(core_col))

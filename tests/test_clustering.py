@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
 from brute import dbscan_brute
 from tabulon.operators.clustering import dbscan
@@ -70,6 +71,13 @@ def test_two_crowded_cells_need_no_comparison_of_all_points(spark):
     assert {got[i] for i in range(60_000, 120_000)} == {(1, True)}
 
 
+def test_rows_find_their_cluster_without_being_moved(spark, capsys):
+    rows = spark.range(500).select("id", (F.col("id") % 7).cast("double").alias("a"))
+    dbscan(rows, "id", ["a"], 0.3, 5).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_connected_components_chain_and_islands(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 101), (102, 101)]
     nodes = list(range(41)) + [100, 101, 102, 200]
